@@ -6,8 +6,10 @@ Two document forms are handled:
 - parsed JSON documents (VARIANT, from ``paddock.sources.reports.parse``), where ``runs``
   and ``results`` count only when they are arrays.
 
-Per-document counts use higher-order array functions on each document's own row, so they
-need no shuffle. Row-level findings come from ``posexplode`` and keep 0-based positions.
+Row-level findings come from ``posexplode`` and keep 0-based positions; their expressions
+run in generated code. Counts explode the same way, keeping one row for a document
+without results: gate totals are then one global aggregation, and per-document counts
+reduce each document to one row inside its task before any shuffle.
 Grouped counts aggregate partially in every task, so a rule or severity that holds a third
 of all findings sends one partial row per task to the shuffle.
 """
@@ -78,42 +80,49 @@ def at_or_above(
     return ranked.where(F.col("severity_rank") >= F.lit(threshold_rank(threshold, ranks)))
 
 
-def _kept_in_results(results: Column, minimum: int, ranks: Mapping[str, int]) -> Column:
-    return _length(
-        F.filter(
-            results,
-            lambda r: rank_of(resolve(r["properties"]["severity"], r["level"]), ranks) >= minimum,
-        )
-    )
+def _first_of_document(run_pos: Column, result_pos: Column) -> Column:
+    """True on exactly one exploded row of each document: its first run's first result."""
+    return (F.coalesce(run_pos, F.lit(0)) == 0) & (F.coalesce(result_pos, F.lit(0)) == 0)
 
 
-def per_document(
+def document_results(
     docs: DataFrame,
     threshold: str | None = DEFAULT_THRESHOLD,
-    source_col: str = "path",
+    keys: tuple[str, ...] = ("path",),
     ranks: Mapping[str, int] = SEVERITY_RANKS,
 ) -> DataFrame:
-    """(source, results, kept) for every document, including those without findings."""
+    """(keys..., run_pos, result_pos, kept): one row per result, or one row with null
+    positions for a document without results, so every document is represented."""
     minimum = threshold_rank(threshold, ranks)
-    zero = F.lit(0).cast("long")
-    runs = F.col("runs")
-    return docs.select(
-        F.col(source_col).alias("source"),
-        F.aggregate(runs, zero, lambda acc, run: acc + _length(run["results"])).alias("results"),
-        F.aggregate(
-            runs, zero, lambda acc, run: acc + _kept_in_results(run["results"], minimum, ranks)
-        ).alias("kept"),
-    ).select("source", F.coalesce("results", zero).alias("results"), F.coalesce("kept", zero).alias("kept"))
+    runs = docs.select(*keys, F.posexplode_outer("runs").alias("run_pos", "run"))
+    results = runs.select(*keys, "run_pos", F.posexplode_outer("run.results").alias("result_pos", "r"))
+    severity = resolve(F.col("r.properties.severity"), F.col("r.level"))
+    return results.select(
+        *keys, "run_pos", "result_pos", F.coalesce(rank_of(severity, ranks) >= minimum, F.lit(False)).alias("kept")
+    )
+
+
+def per_document(results: DataFrame, keys: tuple[str, ...], source_col: str = "path") -> DataFrame:
+    """(source, results, kept) per document from ``document_results`` rows.
+
+    All rows of a document come from one input row, so the partial aggregation in each
+    task already reduces a document to one row; only that row is shuffled.
+    """
+    return results.groupBy(*keys).agg(
+        F.count("result_pos").alias("results"), F.count(F.when(F.col("kept"), F.lit(1))).alias("kept")
+    ).select(F.col(source_col).alias("source"), "results", "kept")
 
 
-def gate_totals(per_doc: DataFrame) -> DataFrame:
-    """One row: documents scanned, findings kept and whether the gate fails.
+def gate_totals(results: DataFrame) -> DataFrame:
+    """One row from ``document_results`` rows: documents scanned, findings kept, failed.
 
+    A single global aggregation with no grouping: every task sends one partial row.
     An empty input gives 0, 0, false.
     """
-    return per_doc.agg(
-        F.count(F.lit(1)).alias("files_scanned"),
-        F.coalesce(F.sum("kept"), F.lit(0)).cast("long").alias("findings"),
+    first = _first_of_document(F.col("run_pos"), F.col("result_pos"))
+    return results.agg(
+        F.count(F.when(first, F.lit(1))).alias("files_scanned"),
+        F.count(F.when(F.col("kept"), F.lit(1))).alias("findings"),
     ).withColumn("failed", F.col("findings") > 0)
 
 
@@ -206,22 +215,15 @@ def json_flatten(parsed: DataFrame, ranks: Mapping[str, int] = SEVERITY_RANKS) -
     ).withColumn("severity_rank", rank_of(F.col("severity"), ranks))
 
 
-def json_per_document(
+def json_document_results(
     parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD, ranks: Mapping[str, int] = SEVERITY_RANKS
 ) -> DataFrame:
-    """(source, results, kept) per report; an unreadable report counts 0 and 0."""
+    """As ``document_results`` for parsed reports (source, doc); an unreadable report gives
+    one row without results."""
     minimum = threshold_rank(threshold, ranks)
-    zero = F.lit(0).cast("long")
-    runs = json_runs(F.col("doc"))
-
-    def kept_in_run(acc: Column, run: Column) -> Column:
-        kept = F.filter(json_results(run), lambda r: rank_of(resolve_json(r), ranks) >= minimum)
-        return acc + _length(kept)
-
-    return parsed.select(
-        "source",
-        F.coalesce(
-            F.aggregate(runs, zero, lambda acc, run: acc + _length(json_results(run))), zero
-        ).alias("results"),
-        F.coalesce(F.aggregate(runs, zero, kept_in_run), zero).alias("kept"),
+    runs = parsed.select("source", F.posexplode_outer(json_runs(F.col("doc"))).alias("run_pos", "run"))
+    results = runs.select(
+        "source", "run_pos", F.posexplode_outer(json_results(F.col("run"))).alias("result_pos", "r")
     )
+    kept = F.coalesce(rank_of(resolve_json(F.col("r")), ranks) >= minimum, F.lit(False))
+    return results.select("source", "run_pos", "result_pos", kept.alias("kept"))

@@ -19,6 +19,10 @@ from paddock.sources import reports as report_source
 from paddock.sources.delivered import load
 
 
+# A scan document is identified by its key and path.
+DOCUMENT_KEYS = ("doc_id", "path")
+
+
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "scan_documents")
 
@@ -56,7 +60,7 @@ def findings_at_or_above(spark: SparkSession, tables_dir: str, threshold: str |
 
 def findings_gate(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
     """Documents scanned, findings kept and whether the gate fails, in one row."""
-    return findings.gate_totals(findings.per_document(scan_documents(spark, tables_dir), threshold))
+    return findings.gate_totals(findings.document_results(scan_documents(spark, tables_dir), threshold, DOCUMENT_KEYS))
 
 
 def findings_first_n(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
@@ -66,7 +70,8 @@ def findings_first_n(spark: SparkSession, tables_dir: str, threshold: str | None
 
 def findings_per_report(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
     """All and kept findings per document, to show where blocking findings come from."""
-    return findings.per_document(scan_documents(spark, tables_dir), threshold)
+    results = findings.document_results(scan_documents(spark, tables_dir), threshold, DOCUMENT_KEYS)
+    return findings.per_document(results, DOCUMENT_KEYS)
 
 
 def severity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def severity_gate(parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD)
     """
     ranked = findings.json_flatten(parsed)
     return GateReport(
-        totals=findings.gate_totals(findings.json_per_document(parsed, threshold)),
+        totals=findings.gate_totals(findings.json_document_results(parsed, threshold)),
         unreadable=parsed.where(F.col("doc").isNull()).select("source"),
         first_findings=findings.first_n(findings.at_or_above(ranked, threshold)),
     )

@@ -1,7 +1,7 @@
 """Running totals of the severity gate over scan documents that arrive over time.
 
-Each document's kept findings are counted on its own row (no shuffle); the totals are a
-global streaming aggregation whose state (two numbers) lives in the checkpoint, so a
+Each document's results are exploded and marked kept or not; the totals are one global
+streaming aggregation whose state (two numbers) lives in the checkpoint, so a
 document taken once is never counted again after a restart and none is skipped. After
 every micro-batch the full totals row replaces the status table, which makes a replayed
 batch harmless.
@@ -32,7 +32,7 @@ def gate_totals_stream(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
-    return findings.gate_totals(findings.per_document(docs, threshold, source_col))
+    return findings.gate_totals(findings.document_results(docs, threshold, (source_col,)))
 
 
 def update_gate_totals(
