@@ -352,21 +352,40 @@ def refresh_after_failure(
     tables_dir: str,
     as_of: dt.date | None = None,
     layers: Layers | None = None,
-    stop_after: str = "silver",
+    stop_at: str = "silver",
+    during_write: bool = True,
+    retries: int = 2,
 ) -> DataFrame:
-    """A recovery drill: the refresh is stopped once after ``stop_after``, then rerun.
+    """A recovery drill: the refresh is stopped once at ``stop_at``, then rerun.
 
-    The rerun starts again from the first stage and replaces every table whole, so the
-    gold returned equals that of one clean run.
+    With ``during_write`` the stage's write fails part-way, after some of its tasks have
+    written their files; otherwise the run stops right after the stage. The rerun starts
+    again from the first stage and replaces every table whole, so the gold returned
+    equals that of one clean run.
     """
     stopped: list[str] = []
 
-    def stop_once(stage: str) -> None:
-        if stage == stop_after and not stopped:
+    def stop_after(stage: str) -> None:
+        if not during_write and stage == stop_at and not stopped:
             stopped.append(stage)
             raise medallion.StageStopped(f"stopped after {stage}")
 
+    def stop_during(stage: str, rows: DataFrame) -> DataFrame:
+        if not during_write or stage != stop_at or stopped:
+            return rows
+        stopped.append(stage)
+        # Tasks past the first fail, so the write stops after some files were written.
+        failing = F.when(
+            F.spark_partition_id() > 0, F.raise_error(F.lit(f"stopped during {stage} write"))
+        ).otherwise(F.lit(True))
+        return rows.repartition(4).where(failing)
+
     return medallion.refresh(
-        spark, csv_drops(spark, tables_dir), _layers(spark, layers), as_of, after_stage=stop_once
+        spark,
+        csv_drops(spark, tables_dir),
+        _layers(spark, layers),
+        as_of,
+        retries=retries,
+        after_stage=stop_after,
+        before_write=stop_during,
     )
-

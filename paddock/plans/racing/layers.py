@@ -225,22 +225,33 @@ def run_stages(
     as_of: dt.date | None = None,
     at: dt.datetime | None = None,
     after_stage: Callable[[str], None] | None = None,
+    before_write: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> None:
     """The four stages in order; each later stage reads the table saved by the one before.
 
     No stage replaces a table it reads. ``after_stage`` is called with each finished
-    stage's name and may raise to stop the run there.
+    stage's name and may raise to stop the run there; ``before_write`` may replace the
+    rows a stage is about to write, for instance with rows whose write fails part-way.
     """
+
+    def rows(stage: str, df: DataFrame) -> DataFrame:
+        return before_write(stage, df) if before_write is not None else df
+
     steps = {
         "bronze_circuits": lambda: write_bronze_circuits(
-            bronze_circuits(delivered_circuits(drops), at), layers
+            rows("bronze_circuits", bronze_circuits(delivered_circuits(drops), at)), layers
+        ),
+        "bronze_races": lambda: write_bronze_races(
+            rows("bronze_races", bronze_races(delivered_races(drops), at)), layers
         ),
-        "bronze_races": lambda: write_bronze_races(bronze_races(delivered_races(drops), at), layers),
         "silver": lambda: write_silver(
-            silver(read_bronze_races(spark, layers), read_bronze_circuits(spark, layers), as_of),
+            rows(
+                "silver",
+                silver(read_bronze_races(spark, layers), read_bronze_circuits(spark, layers), as_of),
+            ),
             layers,
         ),
-        "gold": lambda: write_gold(gold(read_silver(spark, layers)), layers),
+        "gold": lambda: write_gold(rows("gold", gold(read_silver(spark, layers))), layers),
     }
     for stage in STAGES:
         steps[stage]()
@@ -254,17 +265,19 @@ def refresh(
     layers: Layers,
     as_of: dt.date | None = None,
     at: dt.datetime | None = None,
-    retries: int = 2,
+    retries: int = 0,
     after_stage: Callable[[str], None] | None = None,
+    before_write: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Rebuild all four tables from delivered CSV lines and return gold.
 
-    A failed attempt is rerun from the first stage, up to ``retries`` more times. Every
-    stage replaces its table whole, so a rerun leaves nothing of the stopped attempt.
+    An attempt stops at its first failing stage. With ``retries`` the whole refresh is
+    then run again from the first stage, up to that many more times; every stage replaces
+    its table whole, so a rerun leaves nothing of the stopped attempt.
     """
     for attempt in range(retries + 1):
         try:
-            run_stages(spark, drops, layers, as_of, at, after_stage)
+            run_stages(spark, drops, layers, as_of, at, after_stage, before_write)
             break
         except Exception:
             if attempt == retries:

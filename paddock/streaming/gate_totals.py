@@ -9,6 +9,7 @@ batch harmless.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -54,15 +55,21 @@ def update_gate_totals(
     def publish(batch: DataFrame, batch_id: int) -> None:
         overwrite_table(batch, status_table, location_root=location_root)
 
-    query = (
-        gate_totals_stream(spark, landing, schema, threshold, files_per_batch)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    try:
+        query = (
+            gate_totals_stream(spark, landing, schema, threshold, files_per_batch)
+            .writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
+    except AnalysisException as err:
+        # A landing folder that does not exist yet means that nothing has arrived.
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    else:
+        query.awaitTermination()
     if not spark.catalog.tableExists(status_table):
         # No document has arrived yet: the gate has scanned nothing and passes.
         empty = spark.createDataFrame([(0, 0, False)], "files_scanned long, findings long, failed boolean")

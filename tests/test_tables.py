@@ -75,13 +75,40 @@ def test_two_refreshes_give_the_same_tables(spark, data_root, scratch_dir):
     assert spark.table(layers.races).select("race_year").where("race_year IS NULL").count() >= 0
 
 
-@pytest.mark.parametrize("stage", medallion.STAGES)
-def test_refresh_stopped_at_any_stage_reaches_the_clean_result(spark, data_root, scratch_dir, stage):
-    clean = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=scratch_dir)
+@pytest.fixture(scope="module")
+def clean_tables(spark, data_root):
+    clean = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=_scratch_root())
     jobs.full_refresh(spark, _drops(data_root), AS_OF, clean)
+    return _tables(spark, clean)
+
+
+def _scratch_root():
+    import tempfile
+
+    return tempfile.mkdtemp(prefix="paddock-clean-")
+
+
+@pytest.mark.parametrize("during_write", [False, True])
+@pytest.mark.parametrize("stage", medallion.STAGES)
+def test_refresh_stopped_at_any_stage_reaches_the_clean_result(
+    spark, data_root, scratch_dir, clean_tables, stage, during_write
+):
     drill = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=scratch_dir)
-    jobs.refresh_after_failure(spark, _drops(data_root), AS_OF, drill, stop_after=stage)
-    assert _tables(spark, drill) == _tables(spark, clean)
+    jobs.refresh_after_failure(spark, _drops(data_root), AS_OF, drill, stop_at=stage, during_write=during_write)
+    assert _tables(spark, drill) == clean_tables
+
+
+def test_full_refresh_stops_at_the_first_failure(spark, data_root, scratch_dir):
+    layers = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=scratch_dir)
+
+    def stop(stage):
+        if stage == "bronze_races":
+            raise medallion.StageStopped(stage)
+
+    drops = jobs.csv_drops(spark, _drops(data_root))
+    with pytest.raises(medallion.StageStopped):
+        medallion.refresh(spark, drops, layers, AS_OF, after_stage=stop)
+    assert spark.catalog.tableExists(layers.races) and not spark.catalog.tableExists(layers.silver_table)
 
 
 def test_refresh_gives_up_after_its_retries(spark, data_root, scratch_dir):
