@@ -164,6 +164,27 @@ def kept_by_rule(kept: DataFrame) -> DataFrame:
     )
 
 
+def kept_by_tool(
+    docs: DataFrame,
+    threshold: str | None = DEFAULT_THRESHOLD,
+    source_col: str = "path",
+    ranks: Mapping[str, int] = SEVERITY_RANKS,
+) -> DataFrame:
+    """Kept findings and the files holding them, per scanning tool (a run's tool.driver.name).
+
+    Tools with no kept finding are not listed; a run without a tool name is its own group.
+    """
+    runs = docs.select(F.col(source_col).alias("source"), F.posexplode("runs").alias("run_pos", "run"))
+    results = runs.select(
+        "source", F.col("run.tool.driver.name").alias("tool"), F.explode("run.results").alias("r")
+    )
+    severity = resolve(F.col("r.properties.severity"), F.col("r.level"))
+    kept = results.where(rank_of(severity, ranks) >= F.lit(threshold_rank(threshold, ranks)))
+    return kept.groupBy("tool").agg(
+        F.count(F.lit(1)).alias("findings"), F.countDistinct("source").alias("files")
+    )
+
+
 # Parsed JSON documents --------------------------------------------------------------------
 
 

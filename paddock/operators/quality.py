@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paddock.functions.paths import last_segment
 from paddock.operators.cleanse import cleanse
 from paddock.sources.csv import parse_lines
 
@@ -73,3 +74,24 @@ def null_key_lines(
     names = schema.fieldNames()
     prefix = T.StructType(schema.fields[: names.index(key) + 1])
     return parse_lines(lines, prefix, keep=keep).where(F.col(key).isNull()).select(*keep)
+
+
+def repeated_lines(lines: DataFrame, kinds: tuple[str, ...] = ("circuits", "races")) -> DataFrame:
+    """Data lines (not headers) whose exact text occurs in more than one delivered file.
+
+    ``kind`` is the file-name prefix the line's files start with; ``files`` counts the
+    distinct files holding the line and ``copies`` every occurrence. Bronze keeps every
+    copy, so these lines enter the bronze tables more than once.
+    """
+    name = last_segment(F.col("file_name"))
+    kind = None
+    for prefix in kinds:
+        kind = (F.when if kind is None else kind.when)(name.startswith(prefix), F.lit(prefix))
+    return (
+        lines.where(F.col("line_no") > 1)
+        .select(kind.alias("kind"), "file_name", "line")
+        .where(F.col("kind").isNotNull())
+        .groupBy("kind", "line")
+        .agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("copies"))
+        .where(F.col("files") > 1)
+    )

@@ -253,6 +253,11 @@ def bronze_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return circuits.unionByName(races)
 
 
+def repeated_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV data lines found in more than one file, such as resent or late files."""
+    return quality.repeated_lines(csv_drops(spark, tables_dir))
+
+
 # CSV scans and bronze ------------------------------------------------------------------
 
 

@@ -302,3 +302,17 @@ BRONZE_RACES_TYPED_ROWS = SELECT_ALIASED
 SILVER_RACES = SILVER_ROWS
 
 INGESTION_TIMESTAMP = TABLE_SCAN
+
+SEASON_SUMMARY = GOLD_YEAR_SUMMARY
+
+REPEATED_DELIVERED_LINES = """
+WITH lines AS (
+  SELECT CASE WHEN regexp_matches(file_name, '(^|/)circuits[^/]*$') THEN 'circuits'
+              WHEN regexp_matches(file_name, '(^|/)races[^/]*$') THEN 'races' END AS kind,
+         file_name, line
+  FROM csv_drops WHERE line_no > 1
+)
+SELECT kind, line, count(DISTINCT file_name) AS files, count(*) AS copies
+FROM lines WHERE kind IS NOT NULL
+GROUP BY kind, line HAVING count(DISTINCT file_name) > 1
+"""

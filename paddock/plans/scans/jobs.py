@@ -85,6 +85,11 @@ def kept_findings_by_rule(spark: SparkSession, tables_dir: str, threshold: str |
     return findings.kept_by_rule(_kept(spark, tables_dir, threshold))
 
 
+def findings_by_tool(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
+    """Kept findings and the files they occur in, per scanning tool."""
+    return findings.kept_by_tool(scan_documents(spark, tables_dir), threshold)
+
+
 # Raw report files ----------------------------------------------------------------------
 
 

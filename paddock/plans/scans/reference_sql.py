@@ -161,3 +161,19 @@ SELECT (SELECT count(*) FROM ({_PARSED})) AS files_scanned,
        count(*) AS findings, count(*) > 0 AS failed
 FROM ({_REPORT_RESULTS}) WHERE severity_rank >= 2
 """
+
+FINDINGS_BY_TOOL = """
+WITH runs AS (
+  SELECT path AS source, unnest(runs) AS run FROM scan_documents
+), results AS (
+  SELECT source, run.tool.driver.name AS tool, unnest(run.results) AS r FROM runs
+), ranked AS (
+  SELECT source, tool,
+         CASE upper(coalesce(nullif(r.properties.severity, ''), nullif(r.level, ''), ''))
+              WHEN 'LOW' THEN 0 WHEN 'MEDIUM' THEN 1 WHEN 'HIGH' THEN 2 WHEN 'CRITICAL' THEN 3 END
+           AS severity_rank
+  FROM results
+)
+SELECT tool, count(*) AS findings, count(DISTINCT source) AS files
+FROM ranked WHERE severity_rank >= 2 GROUP BY tool
+"""

@@ -15,7 +15,7 @@ from paddock.plans.scans import jobs as scans
 from paddock.plans.scans import reference_sql as scans_sql
 from tests.oracle import compare
 
-ORDERED = {"gold_year_summary", "full_refresh", "refresh_after_failure", "findings_first_n", "findings_first_n_reports"}
+ORDERED = {"gold_year_summary", "season_summary", "full_refresh", "refresh_after_failure", "findings_first_n", "findings_first_n_reports"}
 
 CASES = [
     (module, name.lower())
