@@ -187,3 +187,54 @@ def test_missing_report_path_passes_the_gate(spark, scratch_dir):
     gate = jobs.gate_report_files(spark, os.path.join(scratch_dir, "nothing-here"))
     assert tuple(gate.totals.first()) == (0, 0, False)
     assert gate.unreadable.count() == 0 and gate.first_findings.count() == 0
+
+
+def _python_set_text(value):
+    """A JSON value's text when it counts as set, read the way Python's json module gives it."""
+    if value is None or value is False or value == "" or value == [] or value == {}:
+        return None
+    if isinstance(value, bool):
+        return "true"
+    if isinstance(value, (int, float)):
+        return None if value == 0 else str(value)
+    return value if isinstance(value, str) else json.dumps(value)
+
+
+def _python_findings(rows):
+    """Every result of every counted, readable report, resolved one by one in plain Python."""
+    ranks = {"LOW": 0, "MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
+    out = []
+    for path, content in rows:
+        if not path.rsplit("/", 1)[-1].endswith(".sarif"):
+            continue
+        try:
+            doc = json.loads(content)
+        except ValueError:
+            continue
+        runs = doc.get("runs") if isinstance(doc, dict) else None
+        for run_pos, run in enumerate(runs if isinstance(runs, list) else []):
+            results = run.get("results") if isinstance(run, dict) else None
+            for result_pos, r in enumerate(results if isinstance(results, list) else []):
+                r = r if isinstance(r, dict) else {}
+                props = r.get("properties") if isinstance(r.get("properties"), dict) else {}
+                message = r.get("message") if isinstance(r.get("message"), dict) else {}
+                severity = (_python_set_text(props.get("severity")) or _python_set_text(r.get("level")) or "").upper()
+                rule = r.get("ruleId")
+                text = message.get("text")
+                out.append((
+                    path, run_pos, result_pos, "" if rule is None else str(rule), "" if text is None else str(text),
+                    severity, ranks.get(severity),
+                ))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_findings_match_plain_python_reading(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    raw = spark.read.parquet(os.path.join(tables, "scan_reports.parquet")).select("path", "content")
+    expected = sorted(_python_findings([(r.path, r.content) for r in raw.toLocalIterator()]), key=str)
+    actual = sorted(map(tuple, jobs.findings_flatten_reports(spark, tables).collect()), key=str)
+    assert actual == expected
+    kept = sum(1 for f in expected if f[6] is not None and f[6] >= 2)
+    counted = sum(1 for r in raw.toLocalIterator() if r.path.endswith(".sarif"))
+    assert tuple(jobs.sarif_severity_gate(spark, tables).first()) == (counted, kept, kept > 0)
