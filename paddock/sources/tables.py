@@ -43,6 +43,17 @@ def ensure_schema(spark: SparkSession, schema: str, location_root: str | None =
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}{location}")
 
 
+def _layout(spark: SparkSession, name: str) -> tuple[list[tuple[str, str]], list[str]] | None:
+    """(columns with types, partition columns) of a stored table, or None when it is missing."""
+    if not spark.catalog.tableExists(name):
+        return None
+    columns = spark.catalog.listColumns(name)
+    return (
+        [(c.name, c.dataType) for c in columns],
+        [c.name for c in columns if c.isPartition],
+    )
+
+
 def overwrite_table(
     df: DataFrame,
     name: str,
@@ -53,12 +64,29 @@ def overwrite_table(
 
     With ``partition_by`` the table is laid out in one folder per value (null included),
     and the whole table is replaced: values absent from ``df`` disappear.
+
+    The table's catalog entry is kept from one write to the next and its rows are
+    replaced with an overwriting insert, so a write that stops part-way leaves a table
+    that the next write simply overwrites. The table is created anew only when it is
+    missing or its columns, types or partitioning differ from ``df``.
     """
-    ensure_schema(df.sparkSession, namespace_of(name), location_root)
-    writer = df.write.mode("overwrite").format("parquet")
+    spark = df.sparkSession
+    ensure_schema(spark, namespace_of(name), location_root)
+    data_columns = [c for c in df.columns if c not in partition_by]
+    rows = df.select(*data_columns, *partition_by)
+    wanted = (
+        [(f.name, f.dataType.simpleString()) for f in rows.schema.fields],
+        list(partition_by),
+    )
+    if _layout(spark, name) != wanted:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+        columns = ", ".join(f"`{c}` {t}" for c, t in wanted[0])
+        partitioned = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet{partitioned}")
+    writer = rows.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.saveAsTable(name)
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.insertInto(name, overwrite=True)
 
 
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
