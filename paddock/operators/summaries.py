@@ -22,35 +22,52 @@ def altitude_range(silver: DataFrame) -> DataFrame:
     )
 
 
+# The string columns whose greatest value gold keeps per season.
+_LABELS = ("country", "race_type", "near_equator")
+
+
+def _per_label_combination(silver: DataFrame) -> DataFrame:
+    """Season, label values and their location count and altitude range.
+
+    A maximum of strings has no fixed-width buffer, so Spark would plan it as a sort
+    aggregation, sorting every task's rows. Grouping by the label values first keeps the
+    strings as grouping keys, which hash aggregation handles; its result has at most one
+    row per season and label combination, and the string maxima are taken over that.
+    """
+    return silver.groupBy("race_year", *_LABELS).agg(
+        F.count("location").alias("_located"),
+        F.max("altitude").alias("_highest"),
+        F.min("altitude").alias("_lowest"),
+    )
+
+
 def greatest_labels(silver: DataFrame) -> DataFrame:
     """Greatest country, race type and equator label per season, each column on its own.
 
     Strings compare by code point, so one row can combine values of different races.
     """
-    return silver.groupBy("race_year").agg(
-        F.max("country").alias("country"),
-        F.max("race_type").alias("race_type"),
-        F.max("near_equator").alias("near_equator"),
+    return _per_label_combination(silver).groupBy("race_year").agg(
+        *[F.max(c).alias(c) for c in _LABELS]
     )
 
 
 def season_summary(silver: DataFrame) -> DataFrame:
     """The gold table: the three season summaries above in one aggregation.
 
-    The result has one row per season, so it is small whatever the input size; it is
-    gathered into one sorted partition, newest season first, and is written as one file.
+    The result has one row per season, so it is small whatever the input size. After the
+    aggregations (which stay spread over tasks) it is moved into one partition and
+    sorted there, newest season first, so it is written as one sorted file.
     """
     return (
-        silver.groupBy("race_year")
+        _per_label_combination(silver)
+        .groupBy("race_year")
         .agg(
-            F.count("location").alias("conteo"),
-            F.max("altitude").alias("max_altitude"),
-            F.min("altitude").alias("min_altitude"),
-            F.max("country").alias("country"),
-            F.max("race_type").alias("race_type"),
-            F.max("near_equator").alias("near_equator"),
+            F.sum("_located").alias("conteo"),
+            F.max("_highest").alias("max_altitude"),
+            F.min("_lowest").alias("min_altitude"),
+            *[F.max(c).alias(c) for c in _LABELS],
         )
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions(F.col("race_year").desc())
     )
 

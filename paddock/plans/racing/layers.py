@@ -206,7 +206,12 @@ def write_gold(rows: DataFrame, layers: Layers) -> None:
 
 
 def read_gold(spark: SparkSession, layers: Layers) -> DataFrame:
-    return read_table(spark, layers.gold_table, GOLD_COLUMNS).orderBy(F.col("race_year").desc())
+    """Gold read back, newest season first; one row per season, so one partition holds it."""
+    return (
+        read_table(spark, layers.gold_table, GOLD_COLUMNS)
+        .repartition(1)
+        .sortWithinPartitions(F.col("race_year").desc())
+    )
 
 
 # Full refresh --------------------------------------------------------------------------
