@@ -245,6 +245,14 @@ def duplicate_circuit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_keys(circuit_rows(spark, tables_dir), "circuitId")
 
 
+def circuit_versions_raced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circuit keys delivered more than once, with the race rows they join and multiply."""
+    races = race_rows(spark, tables_dir).select("circuitId")
+    return quality.repeated_key_fanout(races, circuit_rows(spark, tables_dir), "circuitId").withColumnsRenamed(
+        {"fact_rows": "race_rows"}
+    )
+
+
 def bronze_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV data lines whose declared non-null key is null after parsing."""
     drops = csv_drops(spark, tables_dir)
