@@ -23,16 +23,17 @@ def gate_totals_stream(
     landing: str,
     schema: T.StructType,
     threshold: str | None = DEFAULT_THRESHOLD,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     source_col: str = "path",
 ) -> DataFrame:
-    """Streaming totals (files_scanned, findings, failed) over Parquet documents in ``landing``."""
-    docs = (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    """Streaming totals (files_scanned, findings, failed) over Parquet documents in ``landing``.
+
+    With ``files_per_batch`` a micro-batch takes at most that many new files.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    docs = reader.parquet(landing)
     return findings.gate_totals(findings.document_results(docs, threshold, (source_col,)))
 
 
@@ -43,7 +44,7 @@ def update_gate_totals(
     status_table: str,
     checkpoint: str,
     threshold: str | None = DEFAULT_THRESHOLD,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     location_root: str | None = None,
 ) -> DataFrame:
     """Take the documents not yet counted, publish the totals after each batch, then stop.

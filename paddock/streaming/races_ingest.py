@@ -19,21 +19,22 @@ from paddock.schemas import BRONZE_RACES_COLUMNS, CSV_OPTIONS, RACES_CSV
 from paddock.sources.tables import ensure_schema, namespace_of, read_table
 
 
-def race_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def race_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Bronze race rows of the CSV files under ``landing``, as they arrive.
 
     Files are parsed as the batch ingest parses them: header skipped, fields by position,
-    bad fields null. Each micro-batch takes at most ``files_per_batch`` new files.
+    bad fields null. With ``files_per_batch`` a micro-batch takes at most that many new
+    files; by default it takes all that have arrived.
     """
-    raw = (
+    reader = (
         spark.readStream.schema(RACES_CSV)
         .option("header", True)
         .options(**CSV_OPTIONS)
         .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing)
     )
-    return bronze_races(raw).select(*BRONZE_RACES_COLUMNS)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return bronze_races(reader.csv(landing)).select(*BRONZE_RACES_COLUMNS)
 
 
 def ingest_new_race_files(
@@ -41,13 +42,13 @@ def ingest_new_race_files(
     landing: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     location_root: str | None = None,
 ) -> DataFrame:
     """Append the race files not yet taken to ``table`` (laid out by season), then stop.
 
-    Runs until every file present at the start has been taken, in batches of
-    ``files_per_batch`` files; rerun it when new files arrive. Returns the table.
+    Runs until every file present at the start has been taken, in batches of at most
+    ``files_per_batch`` files when given; rerun it when new files arrive. Returns the table.
     """
     ensure_schema(spark, namespace_of(table), location_root)
     query = (
