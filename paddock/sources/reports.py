@@ -7,6 +7,9 @@ document and is counted as unreadable.
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,10 @@ def read_report_files(spark: SparkSession, path: str, suffix: str = REPORT_SUFFI
             raise
         return spark.createDataFrame([], "path string, content string")
     file_path = F.col("_metadata.file_path")
-    chosen = file_path.endswith(suffix) | file_path.endswith(path.rstrip("/"))
+    # A file named as the path itself is read whatever its name. Files inside a folder
+    # never end with the folder's own full path, so this only matches that one file.
+    named = path if urlparse(path).scheme else os.path.abspath(path)
+    chosen = file_path.endswith(suffix) | file_path.endswith(named.rstrip("/"))
     return files.select(file_path.alias("path"), F.col("value").alias("content")).filter(chosen)
 
 
