@@ -109,3 +109,41 @@ def repeated_lines(lines: DataFrame, kinds: tuple[str, ...] = ("circuits", "race
         .agg(F.countDistinct("file_name").alias("files"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("files") > 1)
     )
+
+
+def delivery_summary(
+    circuit_lines: DataFrame,
+    race_lines: DataFrame,
+    circuits_schema: T.StructType,
+    races_schema: T.StructType,
+    circuit_key: str = "circuitId",
+    race_key: str = "raceId",
+    season: str = "year",
+) -> DataFrame:
+    """Per delivered file: kind, data lines, lines whose key is null, first and last season.
+
+    Only the leading fields needed (the key, and the season for races) are parsed. A
+    file whose season range reaches back before the seasons of the files delivered
+    before it holds late rows; a resent file repeats another file's range and counts.
+    """
+
+    def prefix(schema: T.StructType, last: str) -> T.StructType:
+        return T.StructType(schema.fields[: schema.fieldNames().index(last) + 1])
+
+    circuits = parse_lines(circuit_lines, prefix(circuits_schema, circuit_key), keep=("file_name",)).select(
+        "file_name", F.lit("circuits").alias("kind"), F.col(circuit_key).alias("_key"),
+        F.lit(None).cast("int").alias("_season"),
+    )
+    races = parse_lines(race_lines, prefix(races_schema, season), keep=("file_name",)).select(
+        "file_name", F.lit("races").alias("kind"), F.col(race_key).alias("_key"), F.col(season).alias("_season"),
+    )
+    return (
+        circuits.unionByName(races)
+        .groupBy("file_name", "kind")
+        .agg(
+            F.count(F.lit(1)).alias("data_lines"),
+            F.count(F.when(F.col("_key").isNull(), F.lit(1))).alias("null_keys"),
+            F.min("_season").alias("first_season"),
+            F.max("_season").alias("last_season"),
+        )
+    )

@@ -261,6 +261,14 @@ def bronze_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return circuits.unionByName(races)
 
 
+def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered CSV file: data lines, null keys and the seasons it covers."""
+    drops = csv_drops(spark, tables_dir)
+    return quality.delivery_summary(
+        files_named(drops, "circuits"), files_named(drops, "races"), CIRCUITS_CSV, RACES_CSV
+    )
+
+
 def repeated_delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered CSV data lines found in more than one file, such as resent or late files."""
     return quality.repeated_lines(csv_drops(spark, tables_dir))

@@ -324,3 +324,19 @@ SELECT r.circuitId, r.copies, r.versions, coalesce(x.n, 0) AS race_rows,
        coalesce(x.n, 0) * r.copies AS joined_rows
 FROM repeated r LEFT JOIN raced x ON r.circuitId = x.circuitId
 """
+
+DELIVERY_SUMMARY = f"""
+WITH lines AS ({_DELIVERED_FIELDS}),
+typed AS (
+  SELECT file_name,
+         CASE WHEN regexp_matches(file_name, '(^|/)circuits[^/]*$') THEN 'circuits'
+              WHEN regexp_matches(file_name, '(^|/)races[^/]*$') THEN 'races' END AS kind,
+         {_INT.format(x=_field(1))} AS k,
+         {_INT.format(x=_field(2))} AS season
+  FROM lines
+)
+SELECT file_name, kind, count(*) AS data_lines, count(*) FILTER (WHERE k IS NULL) AS null_keys,
+       min(CASE WHEN kind = 'races' THEN season END) AS first_season,
+       max(CASE WHEN kind = 'races' THEN season END) AS last_season
+FROM typed WHERE kind IS NOT NULL GROUP BY file_name, kind
+"""
