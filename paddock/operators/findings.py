@@ -164,6 +164,24 @@ def kept_by_rule(kept: DataFrame) -> DataFrame:
     )
 
 
+def kept_per_threshold(ranked: DataFrame, ranks: Mapping[str, int] = SEVERITY_RANKS) -> DataFrame:
+    """Findings kept and the gate outcome at every threshold, from one pass over the findings.
+
+    One global aggregation counts, for each threshold, the findings ranked at or above
+    it; the single result row is then turned into one row per threshold.
+    """
+    counts = ranked.agg(
+        *[F.count(F.when(F.col("severity_rank") >= F.lit(rank), F.lit(1))).alias(name) for name, rank in ranks.items()]
+    )
+    per_threshold = counts.unpivot([], list(ranks), "threshold", "findings")
+    return per_threshold.select(
+        "threshold",
+        rank_of(F.col("threshold"), ranks).alias("min_rank"),
+        "findings",
+        (F.col("findings") > 0).alias("failed"),
+    )
+
+
 def kept_by_tool(
     docs: DataFrame,
     threshold: str | None = DEFAULT_THRESHOLD,

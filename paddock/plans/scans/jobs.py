@@ -85,6 +85,12 @@ def kept_findings_by_rule(spark: SparkSession, tables_dir: str, threshold: str |
     return findings.kept_by_rule(_kept(spark, tables_dir, threshold))
 
 
+def gate_by_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings kept and whether the gate fails at each of the four thresholds."""
+    ranked = findings.with_severity(findings.flatten(scan_documents(spark, tables_dir)))
+    return findings.kept_per_threshold(ranked)
+
+
 def findings_by_tool(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
     """Kept findings and the files they occur in, per scanning tool."""
     return findings.kept_by_tool(scan_documents(spark, tables_dir), threshold)

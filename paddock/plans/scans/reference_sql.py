@@ -177,3 +177,14 @@ WITH runs AS (
 SELECT tool, count(*) AS findings, count(DISTINCT source) AS files
 FROM ranked WHERE severity_rank >= 2 GROUP BY tool
 """
+
+GATE_BY_THRESHOLD = f"""
+WITH ranked AS ({_RANKED}),
+thresholds AS (
+  SELECT * FROM (VALUES ('LOW', 0), ('MEDIUM', 1), ('HIGH', 2), ('CRITICAL', 3)) t(threshold, min_rank)
+)
+SELECT t.threshold, t.min_rank,
+       (SELECT count(*) FROM ranked r WHERE r.severity_rank >= t.min_rank) AS findings,
+       (SELECT count(*) FROM ranked r WHERE r.severity_rank >= t.min_rank) > 0 AS failed
+FROM thresholds t
+"""
