@@ -91,8 +91,11 @@ def document_results(
     keys: tuple[str, ...] = ("path",),
     ranks: Mapping[str, int] = SEVERITY_RANKS,
 ) -> DataFrame:
-    """(keys..., run_pos, result_pos, kept): one row per result, or one row with null
-    positions for a document without results, so every document is represented."""
+    """(keys..., run_pos, result_pos, kept) with one row per result.
+
+    A document without results still gives one row, with null positions, so every
+    document is represented in the counts built on these rows.
+    """
     minimum = threshold_rank(threshold, ranks)
     runs = docs.select(*keys, F.posexplode_outer("runs").alias("run_pos", "run"))
     results = runs.select(*keys, "run_pos", F.posexplode_outer("run.results").alias("result_pos", "r"))
@@ -192,7 +195,7 @@ def kept_by_tool(
 
     Tools with no kept finding are not listed; a run without a tool name is its own group.
     """
-    runs = docs.select(F.col(source_col).alias("source"), F.posexplode("runs").alias("run_pos", "run"))
+    runs = docs.select(F.col(source_col).alias("source"), F.explode("runs").alias("run"))
     results = runs.select(
         "source", F.col("run.tool.driver.name").alias("tool"), F.explode("run.results").alias("r")
     )
@@ -257,8 +260,10 @@ def json_flatten(parsed: DataFrame, ranks: Mapping[str, int] = SEVERITY_RANKS) -
 def json_document_results(
     parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD, ranks: Mapping[str, int] = SEVERITY_RANKS
 ) -> DataFrame:
-    """As ``document_results`` for parsed reports (source, doc); an unreadable report gives
-    one row without results."""
+    """As ``document_results``, for parsed reports (source, doc).
+
+    An unreadable report gives one row without results.
+    """
     minimum = threshold_rank(threshold, ranks)
     runs = parsed.select("source", F.posexplode_outer(json_runs(F.col("doc"))).alias("run_pos", "run"))
     results = runs.select(
