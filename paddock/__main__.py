@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "refresh":
         drops = racing.csv_drops(spark, args.tables_dir)
-        gold = layers.refresh(spark, drops, layers.Layers(), args.as_of, retries=args.retries)
+        gold = layers.refresh_from_lines(spark, drops, layers.Layers(), as_of=args.as_of, retries=args.retries)
         gold.show(200, truncate=False)
         return 0
     report = scans.gate_report_files(spark, args.path, args.threshold)

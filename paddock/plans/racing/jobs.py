@@ -365,7 +365,7 @@ def full_refresh(
     spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, layers: Layers | None = None
 ) -> DataFrame:
     """Bronze, silver and gold rebuilt from the delivered CSV files; returns gold."""
-    return medallion.refresh(spark, csv_drops(spark, tables_dir), _layers(spark, layers), as_of)
+    return medallion.refresh_from_lines(spark, csv_drops(spark, tables_dir), _layers(spark, layers), as_of=as_of)
 
 
 def refresh_after_failure(
@@ -401,11 +401,11 @@ def refresh_after_failure(
         ).otherwise(F.lit(True))
         return rows.repartition(4).where(failing)
 
-    return medallion.refresh(
+    return medallion.refresh_from_lines(
         spark,
         csv_drops(spark, tables_dir),
         _layers(spark, layers),
-        as_of,
+        as_of=as_of,
         retries=retries,
         after_stage=stop_after,
         before_write=stop_during,

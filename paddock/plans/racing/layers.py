@@ -26,7 +26,7 @@ from paddock.schemas import (
     SILVER_COLUMNS,
 )
 from paddock.session import shared_dir
-from paddock.sources.csv import files_named, parse_lines
+from paddock.sources.csv import files_named, parse_lines, read_csv
 from paddock.sources.tables import overwrite_table, read_table
 
 # Seasons after this year reach silver.
@@ -225,7 +225,8 @@ class StageStopped(RuntimeError):
 
 def run_stages(
     spark: SparkSession,
-    drops: DataFrame,
+    raw_circuits: DataFrame,
+    raw_races: DataFrame,
     layers: Layers,
     as_of: dt.date | None = None,
     at: dt.datetime | None = None,
@@ -234,9 +235,11 @@ def run_stages(
 ) -> None:
     """The four stages in order; each later stage reads the table saved by the one before.
 
-    No stage replaces a table it reads. ``after_stage`` is called with each finished
-    stage's name and may raise to stop the run there; ``before_write`` may replace the
-    rows a stage is about to write, for instance with rows whose write fails part-way.
+    ``raw_circuits`` and ``raw_races`` are the delivered rows with the declared CSV
+    columns. No stage replaces a table it reads. ``after_stage`` is called with each
+    finished stage's name and may raise to stop the run there; ``before_write`` may
+    replace the rows a stage is about to write, for instance with rows whose write fails
+    part-way.
     """
 
     def rows(stage: str, df: DataFrame) -> DataFrame:
@@ -244,11 +247,9 @@ def run_stages(
 
     steps = {
         "bronze_circuits": lambda: write_bronze_circuits(
-            rows("bronze_circuits", bronze_circuits(delivered_circuits(drops), at)), layers
-        ),
-        "bronze_races": lambda: write_bronze_races(
-            rows("bronze_races", bronze_races(delivered_races(drops), at)), layers
+            rows("bronze_circuits", bronze_circuits(raw_circuits, at)), layers
         ),
+        "bronze_races": lambda: write_bronze_races(rows("bronze_races", bronze_races(raw_races, at)), layers),
         "silver": lambda: write_silver(
             rows(
                 "silver",
@@ -266,7 +267,8 @@ def run_stages(
 
 def refresh(
     spark: SparkSession,
-    drops: DataFrame,
+    raw_circuits: DataFrame,
+    raw_races: DataFrame,
     layers: Layers,
     as_of: dt.date | None = None,
     at: dt.datetime | None = None,
@@ -274,17 +276,36 @@ def refresh(
     after_stage: Callable[[str], None] | None = None,
     before_write: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Rebuild all four tables from delivered CSV lines and return gold.
+    """Rebuild all four tables from delivered circuit and race rows and return gold.
 
     An attempt stops at its first failing stage. With ``retries`` the whole refresh is
     then run again from the first stage, up to that many more times; every stage replaces
-    its table whole, so a rerun leaves nothing of the stopped attempt.
+    its table whole, so a rerun leaves nothing of the stopped attempt. The inputs are
+    read again by every attempt.
     """
     for attempt in range(retries + 1):
         try:
-            run_stages(spark, drops, layers, as_of, at, after_stage, before_write)
+            run_stages(spark, raw_circuits, raw_races, layers, as_of, at, after_stage, before_write)
             break
         except Exception:
             if attempt == retries:
                 raise
     return read_gold(spark, layers)
+
+
+def refresh_from_lines(spark: SparkSession, drops: DataFrame, layers: Layers, **options) -> DataFrame:
+    """The refresh over delivered CSV lines (file_name, line_no, line); see ``refresh``."""
+    return refresh(spark, delivered_circuits(drops), delivered_races(drops), layers, **options)
+
+
+def refresh_from_files(
+    spark: SparkSession, circuits_paths: str | list[str], races_paths: str | list[str], layers: Layers, **options
+) -> DataFrame:
+    """The refresh over delivered CSV files (paths or globs); see ``refresh``."""
+    return refresh(
+        spark,
+        read_csv(spark, circuits_paths, CIRCUITS_CSV),
+        read_csv(spark, races_paths, RACES_CSV),
+        layers,
+        **options,
+    )

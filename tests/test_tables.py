@@ -107,7 +107,7 @@ def test_full_refresh_stops_at_the_first_failure(spark, data_root, scratch_dir):
 
     drops = jobs.csv_drops(spark, _drops(data_root))
     with pytest.raises(medallion.StageStopped):
-        medallion.refresh(spark, drops, layers, AS_OF, after_stage=stop)
+        medallion.refresh_from_lines(spark, drops, layers, as_of=AS_OF, after_stage=stop)
     assert spark.catalog.tableExists(layers.races) and not spark.catalog.tableExists(layers.silver_table)
 
 
@@ -122,7 +122,7 @@ def test_refresh_gives_up_after_its_retries(spark, data_root, scratch_dir):
 
     drops = jobs.csv_drops(spark, _drops(data_root))
     with pytest.raises(medallion.StageStopped):
-        medallion.refresh(spark, drops, layers, AS_OF, retries=2, after_stage=always_stop)
+        medallion.refresh_from_lines(spark, drops, layers, as_of=AS_OF, retries=2, after_stage=always_stop)
     assert len(attempts) == 3
     assert not spark.catalog.tableExists(layers.silver_table)
 
@@ -134,3 +134,24 @@ def test_bronze_races_layout_and_null_season(spark, data_root, scratch_dir):
     assert out.select("ingestion_date").distinct().count() == 1
     described = {r.col_name for r in spark.sql(f"DESCRIBE TABLE {layers.races}").collect()}
     assert "# Partition Information" in described
+
+
+def test_refresh_from_files_equals_refresh_from_lines(spark, data_root, scratch_dir):
+    """The delivered lines written out as CSV files give the same four tables."""
+    drops = jobs.csv_drops(spark, _drops(data_root))
+    files = {}
+    for row in drops.orderBy("file_name", "line_no").toLocalIterator():
+        files.setdefault(row.file_name, []).append(row.line)
+    for name, lines in files.items():
+        path = os.path.join(scratch_dir, "landing", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    from_lines = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=scratch_dir)
+    medallion.refresh_from_lines(spark, drops, from_lines, as_of=AS_OF)
+    from_files = medallion.Layers(bronze=_name("b"), silver=_name("s"), golden=_name("g"), location=scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    circuits = [os.path.join(landing, n) for n in files if os.path.basename(n).startswith("circuits")]
+    races = [os.path.join(landing, n) for n in files if os.path.basename(n).startswith("races")]
+    medallion.refresh_from_files(spark, circuits, races, from_files, as_of=AS_OF)
+    assert _tables(spark, from_files) == _tables(spark, from_lines)
