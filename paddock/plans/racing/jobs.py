@@ -28,14 +28,17 @@ CIRCUIT_COLUMNS = ["circuitId", "circuitRef", "name", "location", "country", "la
 
 
 def race_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered race records, typed."""
     return load(spark, tables_dir, "race_rows")
 
 
 def circuit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered circuit records, typed, url included."""
     return load(spark, tables_dir, "circuit_rows")
 
 
 def csv_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV files, one row per physical line (file_name, line_no, line)."""
     return load(spark, tables_dir, "csv_drops")
 
 
@@ -196,18 +199,22 @@ def season_summary(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
 
 
 def group_count_multi_key(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Silver rows with a known race key per (country, circuit reference)."""
     return summaries.races_per_circuit(silver_rows(spark, tables_dir, as_of))
 
 
 def group_count_non_null(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Silver rows with a non-null location per season."""
     return summaries.located_per_season(silver_rows(spark, tables_dir, as_of))
 
 
 def group_min_max(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Highest and lowest circuit altitude raced per season."""
     return summaries.altitude_range(silver_rows(spark, tables_dir, as_of))
 
 
 def group_string_max(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Greatest country, race type and equator label per season, each on its own."""
     return summaries.greatest_labels(silver_rows(spark, tables_dir, as_of))
 
 

@@ -171,6 +171,7 @@ def gold(silver_rows: DataFrame) -> DataFrame:
 
 
 def write_bronze_circuits(bronze: DataFrame, layers: Layers) -> None:
+    """Replace bronze circuits, unpartitioned."""
     overwrite_table(bronze.select(*BRONZE_CIRCUITS_COLUMNS), layers.circuits, location_root=layers.location)
 
 
@@ -185,18 +186,22 @@ def write_bronze_races(bronze: DataFrame, layers: Layers) -> None:
 
 
 def read_bronze_circuits(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Bronze circuits in their logical column order."""
     return read_table(spark, layers.circuits, BRONZE_CIRCUITS_COLUMNS)
 
 
 def read_bronze_races(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Bronze races in their logical column order (the season is stored last)."""
     return read_table(spark, layers.races, BRONZE_RACES_COLUMNS)
 
 
 def write_silver(rows: DataFrame, layers: Layers) -> None:
+    """Replace silver, unpartitioned; no stage writes silver while reading it."""
     overwrite_table(rows, layers.silver_table, location_root=layers.location)
 
 
 def read_silver(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Silver in its logical column order."""
     return read_table(spark, layers.silver_table, SILVER_COLUMNS)
 
 

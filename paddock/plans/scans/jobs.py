@@ -24,6 +24,7 @@ DOCUMENT_KEYS = ("doc_id", "path")
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable scan reports in nested form (doc_id, path, runs)."""
     return load(spark, tables_dir, "scan_documents")
 
 
