@@ -31,6 +31,7 @@ from paddock.functions.severity import (
     threshold_rank,
 )
 
+# The gate lists the first 30 kept findings, with messages cut to 200 characters.
 FIRST_N, MESSAGE_WIDTH = 30, 200
 
 

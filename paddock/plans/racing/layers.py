@@ -61,6 +61,7 @@ class Layers:
     golden: str = "golden"
     location: str | None = None
 
+    # Table names of the four layers, as stored.
     @property
     def circuits(self) -> str:
         return f"{self.bronze}.circuits"

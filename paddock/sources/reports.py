@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.paths import last_segment
 
+# Files whose name ends with this suffix are counted as reports.
 REPORT_SUFFIX = ".sarif"
 
 
