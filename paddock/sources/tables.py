@@ -109,11 +109,10 @@ def register_external(
     """
     ensure_schema(spark, namespace_of(name), location_root)
     if spark.catalog.tableExists(name):
-        info = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
-        details = {r["col_name"]: r["data_type"] for r in info}
-        if details.get("Type") != "EXTERNAL":
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        if details.get("Location", "").rstrip("/").endswith(path.rstrip("/")):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").collect()
+        if details and details[0]["data_type"].rstrip("/").endswith(path.rstrip("/")):
             return
         spark.sql(f"DROP TABLE {quote(name)}")
     location = path.replace("'", "\\'")
