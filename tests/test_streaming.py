@@ -1,4 +1,4 @@
-"""Incremental ingest: a micro-batch that fails part-way is redone once after a restart."""
+"""Incremental jobs: a micro-batch that fails part-way is redone once after a restart."""
 
 from __future__ import annotations
 
@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from paddock.operators import findings
+from paddock.plans.scans import jobs as scan_jobs
+from paddock.sources.tables import ensure_schema, overwrite_table
+from paddock.streaming.gate_totals import update_gate_totals
 from paddock.streaming.races_ingest import ingest_new_race_files, race_file_stream
-from paddock.sources.tables import ensure_schema
 
 HEADER = "raceId,year,round,circuitId,name,date,time,url"
 
@@ -47,3 +50,30 @@ def test_failed_batch_is_redone_once(spark, scratch_dir):
     assert sorted(ids) == list(range(80))
     again = ingest_new_race_files(spark, landing, table, checkpoint)
     assert again.count() == 80
+
+
+def test_gate_totals_survive_a_failed_batch(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    docs = scan_jobs.scan_documents(spark, tables)
+    landing, checkpoint = os.path.join(scratch_dir, "docs"), os.path.join(scratch_dir, "gate-checkpoint")
+    docs.repartition(2).write.parquet(os.path.join(landing, "wave-000"))
+    table = f"t_{uuid.uuid4().hex[:8]}.gate"
+    first_doc = docs.agg(F.min("doc_id")).first()[0]
+
+    stream = spark.readStream.schema(docs.schema).option("recursiveFileLookup", True).parquet(landing)
+    failing = stream.where(
+        F.when(F.col("doc_id") == first_doc, F.raise_error(F.lit("stopped in the middle of a batch"))).otherwise(F.lit(True))
+    )
+    query = (
+        findings.gate_totals(findings.document_results(failing, keys=("path",)))
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: overwrite_table(batch, table, location_root=scratch_dir))
+        .trigger(availableNow=True)
+        .start()
+    )
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+
+    totals = update_gate_totals(spark, landing, docs.schema, table, checkpoint, location_root=scratch_dir)
+    assert tuple(totals.first()) == tuple(scan_jobs.findings_gate(spark, tables).first())
