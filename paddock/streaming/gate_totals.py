@@ -25,15 +25,20 @@ def gate_totals_stream(
     threshold: str | None = DEFAULT_THRESHOLD,
     files_per_batch: int | None = None,
     source_col: str = "path",
+    document_key: str | None = None,
 ) -> DataFrame:
     """Streaming totals (files_scanned, findings, failed) over Parquet documents in ``landing``.
 
-    With ``files_per_batch`` a micro-batch takes at most that many new files.
+    With ``files_per_batch`` a micro-batch takes at most that many new files. With
+    ``document_key`` a document delivered again under the same key is counted once; the
+    keys seen are kept in the stream's state, which grows with the number of documents.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     docs = reader.parquet(landing)
+    if document_key:
+        docs = docs.dropDuplicates([document_key])
     return findings.gate_totals(findings.document_results(docs, threshold, (source_col,)))
 
 
@@ -46,6 +51,7 @@ def update_gate_totals(
     threshold: str | None = DEFAULT_THRESHOLD,
     files_per_batch: int | None = None,
     location_root: str | None = None,
+    document_key: str | None = None,
 ) -> DataFrame:
     """Take the documents not yet counted, publish the totals after each batch, then stop.
 
@@ -58,7 +64,7 @@ def update_gate_totals(
 
     try:
         query = (
-            gate_totals_stream(spark, landing, schema, threshold, files_per_batch)
+            gate_totals_stream(spark, landing, schema, threshold, files_per_batch, document_key=document_key)
             .writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(publish)

@@ -77,3 +77,17 @@ def test_gate_totals_survive_a_failed_batch(spark, data_root, scratch_dir):
 
     totals = update_gate_totals(spark, landing, docs.schema, table, checkpoint, location_root=scratch_dir)
     assert tuple(totals.first()) == tuple(scan_jobs.findings_gate(spark, tables).first())
+
+
+def test_gate_counts_a_redelivered_document_once(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    docs = scan_jobs.scan_documents(spark, tables)
+    landing = os.path.join(scratch_dir, "docs")
+    docs.write.parquet(os.path.join(landing, "wave-000"))
+    docs.orderBy("doc_id").limit(10).write.parquet(os.path.join(landing, "wave-001"))
+    table = f"t_{uuid.uuid4().hex[:8]}.gate"
+    totals = update_gate_totals(
+        spark, landing, docs.schema, table, os.path.join(scratch_dir, "ck"),
+        location_root=scratch_dir, document_key="doc_id",
+    )
+    assert tuple(totals.first()) == tuple(scan_jobs.findings_gate(spark, tables).first())
