@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.session.timeZone": "UTC",
+    # Positional sorts checkpoint their rows; remove those files once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
