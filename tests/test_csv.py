@@ -20,7 +20,7 @@ SCHEMA = T.StructType(
     ]
 )
 
-# Each line with the row it must give.
+# Each line with the row it must give; the lines, dirty ones included, are made up for the test.
 CASES = [
     ('1,"a, b",1.5,\\N,2020-03-01', (1, "a, b", 1.5, None, dt.date(2020, 3, 1))),
     ("1,\\N,NaN,7.5,01/03/20", (1, "\\N", float("nan"), None, None)),

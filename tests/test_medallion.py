@@ -20,7 +20,7 @@ RACES_SCHEMA = (
     "raceId bigint, year int, round int, circuitId bigint, name string, date date, time string, url string"
 )
 
-# Circuits at the label boundaries: altitude 99/100/199/200, latitude -10/10, a null
+# Made-up circuits for the test, at the label boundaries: altitude 99/100/199/200, latitude -10/10, a null
 # reference, a null latitude, a null altitude and a reference that differs only in case.
 CIRCUITS = [
     (1, "albert_park", "c1", "A", "Australia", -37.5, 1.0, 99, "u1"),

@@ -47,6 +47,7 @@ def test_repeated_keys_count_copies_and_versions(spark):
 
 
 def test_null_key_lines_skip_headers(spark):
+    # Made-up delivered lines, some with broken keys.
     lines = spark.createDataFrame(
         [
             ("circuits_a.csv", 1, "circuitId,circuitRef"),

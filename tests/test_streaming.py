@@ -25,6 +25,7 @@ def _write(folder, name, lines):
 
 
 def test_failed_batch_is_redone_once(spark, scratch_dir):
+    # The race lines below are made up for the test.
     landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "checkpoint")
     schema = f"t_{uuid.uuid4().hex[:8]}"
     table = f"{schema}.races"
