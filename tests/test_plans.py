@@ -8,6 +8,9 @@ import os
 import re
 import uuid
 
+from pyspark.sql import functions as F
+
+from paddock.operators.join import join_on_key
 from paddock.plans.racing import jobs
 from paddock.plans.racing import layers as medallion
 from paddock.plans.scans import jobs as scan_jobs
@@ -53,3 +56,31 @@ def test_gate_has_one_small_shuffle(spark, data_root):
     assert "SinglePartition" in plan
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema:")][0]
     assert read_schema.startswith("ReadSchema: struct<runs:array<struct<results") and "tool" not in read_schema
+
+
+def test_busy_venue_partition_is_split_when_the_join_shuffles(spark):
+    """Without a broadcast, adaptive execution splits the partition of a venue with half the races."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        races = spark.range(200_000).select(
+            F.col("id").alias("race_id"),
+            F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") % 1000).alias("circuit_id"),
+        ).repartition(8)
+        circuits = spark.range(1000).select(F.col("id").alias("circuit_id"), (F.col("id") * 3).alias("altitude"))
+        joined = join_on_key(races, circuits, "circuit_id")
+        assert joined.count() == 200_000
+        joined.collect()
+        plan = _plan(joined)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin" in plan and "skew=true" in plan
