@@ -155,3 +155,25 @@ def test_refresh_from_files_equals_refresh_from_lines(spark, data_root, scratch_
     races = [os.path.join(landing, n) for n in files if os.path.basename(n).startswith("races")]
     medallion.refresh_from_files(spark, circuits, races, from_files, as_of=AS_OF)
     assert _tables(spark, from_files) == _tables(spark, from_lines)
+
+
+def test_busy_season_is_written_by_several_tasks(spark, scratch_dir):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        layers = medallion.Layers(bronze=_name("b"), location=scratch_dir)
+        rows = spark.range(200_000).select(
+            F.col("id").alias("race_id"),
+            F.when(F.col("id") % 10 < 8, F.lit(2020)).otherwise((F.col("id") % 50 + 1950).cast("int")).alias("race_year"),
+            (F.col("id") % 24).cast("int").alias("round"),
+            (F.col("id") % 300).alias("circuit_id"),
+            F.concat(F.lit("Grand Prix "), F.col("id").cast("string")).alias("name"),
+            F.current_timestamp().alias("ingestion_date"),
+        )
+        medallion.write_bronze_races(rows, layers)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {layers.races}").where("col_name = 'Location'").first().data_type
+    folder = os.path.join(location.replace("file:", "", 1), "race_year=2020")
+    files = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert medallion.read_bronze_races(spark, layers).count() == 200_000
