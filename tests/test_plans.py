@@ -84,3 +84,18 @@ def test_busy_venue_partition_is_split_when_the_join_shuffles(spark):
             spark.conf.unset(key)
     assert "isFinalPlan=true" in plan
     assert "SortMergeJoin" in plan and "skew=true" in plan
+
+
+def test_first_findings_use_a_distributed_top_k(spark, data_root):
+    plan = _plan(scan_jobs.findings_first_n_reports(spark, os.path.join(data_root, "sf0.01")))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
+
+
+def test_files_per_rule_spread_a_busy_rule_by_file_first(spark, data_root):
+    plan = _plan(scan_jobs.kept_findings_by_rule(spark, os.path.join(data_root, "sf0.01")))
+    exchanges = re.findall(r"^Arguments: (hashpartitioning\([^)]*\))", plan, flags=re.M)
+    assert len(exchanges) == 2
+    assert "rule_id" in exchanges[0] and "source" in exchanges[0]
+    assert "source" not in exchanges[1]
+    assert "SortAggregate" not in plan
