@@ -99,3 +99,11 @@ def test_files_per_rule_spread_a_busy_rule_by_file_first(spark, data_root):
     assert "rule_id" in exchanges[0] and "source" in exchanges[0]
     assert "source" not in exchanges[1]
     assert "SortAggregate" not in plan
+
+
+def test_gold_aggregates_rows_by_hashing_before_the_string_maxima(spark, data_root):
+    plan = _plan(medallion.gold(jobs.silver_rows(spark, os.path.join(data_root, "sf0.01"))))
+    nodes = re.findall(r"^\(\d+\) (\w+)", plan, flags=re.M)
+    first_hash = nodes.index("HashAggregate")
+    assert "SortAggregate" not in nodes[:first_hash]
+    assert nodes[first_hash + 1] == "Exchange"
