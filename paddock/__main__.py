@@ -16,10 +16,13 @@ import argparse
 import datetime as dt
 import sys
 
+from pyspark import StorageLevel
+
 from paddock.plans.racing import jobs as racing
 from paddock.plans.racing import layers
 from paddock.plans.scans import jobs as scans
 from paddock.session import build_session
+from paddock.sources import reports
 
 GATE_FAILED = 3
 
@@ -57,14 +60,19 @@ def main(argv: list[str] | None = None) -> int:
         gold = layers.refresh_from_lines(spark, drops, layers.Layers(), as_of=args.as_of, retries=args.retries)
         gold.show(200, truncate=False)
         return 0
-    report = scans.gate_report_files(spark, args.path, args.threshold)
-    totals = report.totals.first()
-    print(f"SARIF files scanned: {totals.files_scanned}")
-    print(f"Findings >= {(args.threshold or 'HIGH').upper()}: {totals.findings}")
-    for row in report.unreadable.toLocalIterator():
-        print(f"unreadable: {row.source}")
-    for row in report.first_findings.collect():
-        print(f"- {row.severity} {row.rule_id} ({row.source}): {row.message}")
+    # Three results are read from the same reports, so they are parsed once and kept.
+    parsed = reports.parse(reports.read_report_files(spark, args.path)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = scans.severity_gate(parsed, args.threshold)
+        totals = report.totals.first()
+        print(f"SARIF files scanned: {totals.files_scanned}")
+        print(f"Findings >= {(args.threshold or 'HIGH').upper()}: {totals.findings}")
+        for row in report.unreadable.toLocalIterator():
+            print(f"unreadable: {row.source}")
+        for row in report.first_findings.collect():
+            print(f"- {row.severity} {row.rule_id} ({row.source}): {row.message}")
+    finally:
+        parsed.unpersist()
     return GATE_FAILED if totals.failed else 0
 
 
