@@ -13,7 +13,9 @@ from paddock.operators import findings
 from paddock.plans.scans import jobs as scan_jobs
 from paddock.sources.tables import ensure_schema, overwrite_table
 from paddock.streaming.gate_totals import update_gate_totals
+from paddock.plans.racing import layers as medallion
 from paddock.streaming.races_ingest import ingest_new_race_files, race_file_stream
+from paddock.streaming.silver_incremental import update_silver
 
 HEADER = "raceId,year,round,circuitId,name,date,time,url"
 
@@ -92,3 +94,25 @@ def test_gate_counts_a_redelivered_document_once(spark, data_root, scratch_dir):
         location_root=scratch_dir, document_key="doc_id",
     )
     assert tuple(totals.first()) == tuple(scan_jobs.findings_gate(spark, tables).first())
+
+
+def test_silver_follows_bronze_once(spark, scratch_dir):
+    # The circuit and race rows below are made up for the test.
+    schema = f"t_{uuid.uuid4().hex[:8]}"
+    circuits = spark.createDataFrame(
+        [(1, "sepang", "n", "l", "c", 2.5, 1.0, 100), (2, "x", "n", "l", "c", 40.0, 1.0, 250), (2, "x", "n", "l", "c", 40.0, 1.0, 260)],
+        "circuitId long, circuitRef string, name string, location string, country string, lat double, lng double, alt int",
+    )
+    overwrite_table(medallion.bronze_circuits(circuits), f"{schema}.circuits", location_root=scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    _write(os.path.join(landing, "w0"), "races_00.csv", ['1,1979,1,1,"A",1979-01-01,\\N,"u"', '2,1970,1,1,"B",1970-01-01,\\N,"u"'])
+    races, silver_table = f"{schema}.races", f"{schema}.silver"
+    ingest_new_race_files(spark, landing, races, os.path.join(scratch_dir, "ck-races"), location_root=scratch_dir)
+    first = update_silver(spark, races, f"{schema}.circuits", silver_table, os.path.join(scratch_dir, "ck-silver"))
+    assert [r.race_id for r in first.collect()] == [1]
+    _write(os.path.join(landing, "w1"), "races_01.csv", ['3,1990,1,2,"C",1990-01-01,\\N,"u"'])
+    ingest_new_race_files(spark, landing, races, os.path.join(scratch_dir, "ck-races"), location_root=scratch_dir)
+    second = update_silver(spark, races, f"{schema}.circuits", silver_table, os.path.join(scratch_dir, "ck-silver"))
+    assert sorted(r.race_id for r in second.collect()) == [1, 3, 3]
+    again = update_silver(spark, races, f"{schema}.circuits", silver_table, os.path.join(scratch_dir, "ck-silver"))
+    assert again.count() == 3
