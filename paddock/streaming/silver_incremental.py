@@ -1,11 +1,12 @@
 """Incremental silver: race rows appended to bronze flow on to silver as they arrive.
 
 The bronze race table written by ``races_ingest`` is read as a stream (its file-sink log
-lists exactly the committed files), each micro-batch is joined to the current bronze
-circuits (a stream-static join, so the circuits are read as a table at each batch) and
-given the silver labels, and the rows are appended to a silver table through the Parquet
-file sink, exactly once across restarts. A correction to a circuit reaches only races
-that arrive after it; the full refresh rebuilds silver as a whole.
+lists exactly the committed files), each micro-batch is joined to the bronze circuits
+(a stream-static join) and given the silver labels, and the rows are appended to a
+silver table through the Parquet file sink, exactly once across restarts. The circuits
+are taken as they are when the stream starts, so start it again (each call to
+``update_silver`` does) after the circuits table is replaced. A correction to a circuit
+reaches only races that arrive after it; the full refresh rebuilds silver as a whole.
 """
 
 from __future__ import annotations
