@@ -12,12 +12,18 @@ table must be written only by this stream, because batch writes bypass the commi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans.racing.layers import bronze_races
 from paddock.schemas import BRONZE_RACES_COLUMNS, CSV_OPTIONS, RACES_CSV
 from paddock.sources.tables import ensure_schema, namespace_of, read_table
 
+# Bronze race rows as the stream writes them, for an ingest that has taken no file yet.
+BRONZE_RACES_SCHEMA = (
+    "race_id int, race_year int, round int, circuit_id int, name string, ingestion_date timestamp"
+)
+
 
 def race_file_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Bronze race rows of the CSV files under ``landing``, as they arrive.
@@ -51,15 +57,23 @@ def ingest_new_race_files(
     ``files_per_batch`` files when given; rerun it when new files arrive. Returns the table.
     """
     ensure_schema(spark, namespace_of(table), location_root)
-    query = (
-        race_file_stream(spark, landing, files_per_batch)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("race_year")
-        .trigger(availableNow=True)
-        .toTable(table)
-    )
-    query.awaitTermination()
+    try:
+        query = (
+            race_file_stream(spark, landing, files_per_batch)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .partitionBy("race_year")
+            .trigger(availableNow=True)
+            .toTable(table)
+        )
+    except AnalysisException as err:
+        # A landing folder that does not exist yet means that nothing has arrived.
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    else:
+        query.awaitTermination()
+    if not spark.catalog.tableExists(table):
+        return spark.createDataFrame([], BRONZE_RACES_SCHEMA)
     # The stream appended files from its own session; drop any cached listing.
     spark.catalog.refreshTable(table)
     return read_table(spark, table, BRONZE_RACES_COLUMNS)

@@ -116,3 +116,12 @@ def test_silver_follows_bronze_once(spark, scratch_dir):
     assert sorted(r.race_id for r in second.collect()) == [1, 3, 3]
     again = update_silver(spark, races, f"{schema}.circuits", silver_table, os.path.join(scratch_dir, "ck-silver"))
     assert again.count() == 3
+
+
+def test_ingest_before_any_file_arrives_is_empty(spark, scratch_dir):
+    table = f"t_{uuid.uuid4().hex[:8]}.races"
+    out = ingest_new_race_files(
+        spark, os.path.join(scratch_dir, "not-yet"), table, os.path.join(scratch_dir, "ck"), location_root=scratch_dir
+    )
+    assert out.count() == 0
+    assert out.columns == ["race_id", "race_year", "round", "circuit_id", "name", "ingestion_date"]
