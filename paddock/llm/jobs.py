@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.llm import duckdb_bpe, exact_dedup, host_rules, packing, token_counts, wavelet_tokens
+from paddock.llm import duckdb_bpe, exact_dedup, host_rules, jaccard_join, packing, token_counts, wavelet_tokens
 from paddock.session import fresh_path
 from paddock.sources.delivered import load
 
@@ -36,6 +36,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(load(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 0)
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share at least 90 % of their three-word shingles."""
+    found = jaccard_join.similar_groups(load(spark, tables_dir, "documents"), words=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find documents with equal texts and the one of each group that stays."""
     found = exact_dedup.find_copies(load(spark, tables_dir, "documents"))
