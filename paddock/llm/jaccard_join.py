@@ -7,7 +7,7 @@ and are compared once.
 
 A large group of near copies would give a pair for each two members. Since groups are what is asked for, members
 of a shingle's list are first compared with one of them, another one for each shingle. Only those that
-are still apart from it then meet the rest of the list. No link between two groups is lost by that: it would
+are still outside the list's largest group then meet the rest of the list. No link between two groups is lost by that: it would
 join documents that share a prefix shingle and are still apart, and those are all compared.
 """
 
@@ -175,8 +175,11 @@ def similar_groups(
     groups = connected_components(links)
     placed = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     placed = saved(placed, "placed-shingles")
-    hub_group = placed.where("node = hub").select("shingle", F.col("group").alias("hub_group"))
-    apart = placed.join(hub_group, "shingle").where("group <> hub_group")
+    # Those outside the largest group of a list: few, once near copies have found each other.
+    shares = placed.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")
+    )
+    apart = placed.join(shares.where("groups > 1"), "shingle").where("group <> largest")
     others = placed.select(
         "shingle",
         F.col("node").alias("other"),

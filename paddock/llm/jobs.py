@@ -57,3 +57,18 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode it again, with digests of both."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return duckdb_bpe.encode_and_decode(load(spark, tables_dir, "documents"), ranks)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in all documents."""
+    raise NotImplementedError
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language."""
+    raise NotImplementedError
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade every document."""
+    raise NotImplementedError
