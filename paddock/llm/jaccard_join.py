@@ -6,7 +6,8 @@ passages which many documents share hardly ever make candidates. Candidates pass
 and are compared once.
 
 A large group of near copies would give a pair for each two members. Since groups are what is asked for, members
-of a shingle's list are first compared with one of them, another one for each shingle. Only those that
+of a shingle's list are first compared with one of them, another one for each shingle, and then with the one that
+has most links. Only those that
 are still outside the list's largest group then meet the rest of the list. No link between two groups is lost by that: it would
 join documents that share a prefix shingle and are still apart, and those are all compared.
 """
@@ -165,12 +166,26 @@ def similar_groups(
     hubs = hubs.where("n > 1").select("shingle", F.col("least").bitwiseXOR(turned).alias("hub"))
     lists = saved(lists.join(hubs, "shingle"), "shared-shingles")
 
-    hub = lists.where("node = hub").select("shingle", F.col("size").alias("size_b"), F.col("place").alias("place_b"))
     possible = F.expr(_possible(percent))
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
-    first = lists.where("node <> hub").join(hub, "shingle").where(possible).withColumn("other", F.col("hub"))
-    first = saved(first.select(*pair).distinct(), "first-pairs")
+
+    def with_hub(members: DataFrame) -> DataFrame:
+        """Pairs of each list's members with its ``hub``."""
+        hub = members.where("node = hub").select("shingle", F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+        pairs = members.where("node <> hub").join(hub, "shingle").where(possible)
+        return pairs.withColumn("other", F.col("hub")).select(*pair).distinct()
+
+    first = saved(with_hub(lists), "first-pairs")
     links = saved(_linked(first, texts, words, percent), "first-links")
+    # The text that near copies were made from is close to most of them, though they may be far from each other. It is
+    # linked with the most hubs by now; let it be the hub of its lists.
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(links.select("b", "a"))
+    central = ends.join(lists.select("hub").distinct(), "hub", "left_semi").groupBy("node").count()
+    ranked = lists.drop("hub").join(central, "node")
+    best = ranked.groupBy("shingle").agg(F.max_by("node", F.struct("count", "node")).alias("hub"))
+    second = with_hub(lists.drop("hub").join(best, "shingle")).join(first, ["a", "b"], "left_anti")
+    second = saved(second, "second-pairs")
+    links = saved(links.union(_linked(second, texts, words, percent)), "hub-links")
 
     groups = connected_components(links)
     placed = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
@@ -188,7 +203,7 @@ def similar_groups(
         F.col("group").alias("group_b"),
     )
     rest = apart.join(others, "shingle").where("group <> group_b").where(possible).select(*pair).distinct()
-    rest = saved(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
+    rest = saved(rest.join(first.union(second), ["a", "b"], "left_anti"), "other-pairs")
     links = links.union(_linked(rest, texts, words, percent))
 
     members = profiles.select(ROW, *same).join(nodes, same, "left").join(ids, ROW)
