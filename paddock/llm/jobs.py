@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.llm import duckdb_bpe, exact_dedup, host_rules, jaccard_join, packing, token_counts, wavelet_tokens
+from paddock.llm import duckdb_bpe, exact_dedup, host_rules, jaccard_join, language_id, ordinal_quality, packing, token_counts, wavelet_tokens
 from paddock.session import fresh_path
 from paddock.sources.delivered import load
 
@@ -64,11 +65,26 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     raise NotImplementedError
 
 
+def _held_out() -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
+
+
+def language_models(docs: DataFrame) -> language_id.LanguageModels:
+    """Models of the languages in ``docs``, fitted without the documents that are held out."""
+    return language_id.fit(docs.where(~F.coalesce(_held_out(), F.lit(False))))
+
+
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predict every document's language."""
-    raise NotImplementedError
+    """Predict every document's language by models of the documents that aren't held out."""
+    docs = load(spark, tables_dir, "documents")
+    found = language_id.identify(docs, language_models(docs))
+    held_out = F.coalesce(_held_out(), F.lit(False)).alias("held_out")
+    return found.select("doc_id", held_out, "lang_pred", "score", "accepted")
 
 
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Grade every document."""
-    raise NotImplementedError
+    """Grade every document: 0 is toxic, 1 poor and 2 good, as rated in the labels."""
+    docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
+    rated = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
+    model = ordinal_quality.fit(docs.select("doc_id", "text").join(rated, "doc_id"))
+    return ordinal_quality.grade(docs, model)
