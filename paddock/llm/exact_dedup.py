@@ -66,7 +66,8 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
     )
     leading = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
     counts = {r.prefix: r["count"] for r in entries.groupBy(leading.alias("prefix")).count().collect()}
-    directory = spark.createDataFrame(list(enumerate(bucket_directory(counts, capacity))), "prefix int, bucket int")
+    buckets = F.split(F.lit(",".join(map(str, bucket_directory(counts, capacity)))), ",")
+    directory = spark.range(1).select(F.posexplode(buckets.cast("array<int>")).alias("prefix", "bucket"))
     (
         entries.withColumn("prefix", leading)
         .join(F.broadcast(directory), "prefix")

@@ -10,7 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import duckdb_bpe, exact_dedup, host_rules, jaccard_join, language_id, ordinal_quality, packing, token_counts, wavelet_tokens
+from paddock.llm import (
+    duckdb_bpe,
+    exact_dedup,
+    host_rules,
+    jaccard_join,
+    language_id,
+    ordinal_quality,
+    packing,
+    token_counts,
+    wavelet_tokens,
+)
+from paddock.llm import personal_data as pii
 from paddock.session import fresh_path
 from paddock.sources.delivered import load
 
@@ -61,8 +72,21 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find personal data in all documents."""
-    raise NotImplementedError
+    """Find e-mail and IP addresses, card and phone numbers in all documents.
+
+    Span lists are written ``kind:start:end``, joined by commas.
+    """
+    found = pii.find_personal_data(load(spark, tables_dir, "documents"))
+    kinds = F.array(*map(F.lit, pii.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{pii.KINDS[kind]}")
+
+    counts = [number(kind) for kind in range(len(pii.KINDS))]
+    return found.select("doc_id", *counts, F.sha2(listed("sure"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def _held_out() -> Column:

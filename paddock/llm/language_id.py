@@ -185,12 +185,7 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
     and not accepted. Short texts may stray further from their language before they are rejected. Nothing is shuffled;
     repeated rows keep their rows; other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_identifier(models), "doc_id long, lang_pred string, score double, accepted boolean, bits double")
-
-
-def _identifier(models: LanguageModels):
-    shared = rows_context(models)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,14 +196,20 @@ def _identifier(models: LanguageModels):
                     ["doc_id", "lang_pred", "score", "accepted", "bits"],
                 )
 
-    return predict
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean, bits double")
+
 
+def accepted_documents(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents that no language accepts; columns stay as they are."""
+    shared, column = docs.sparkSession.sparkContext.broadcast(models), docs.columns.index(text_col)
 
-def rows_context(models: LanguageModels):
-    """The models as a broadcast value; their size is bounded by the sample that they are fitted on."""
-    from pyspark.sql import SparkSession
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices_by_bytes(batch, column):
+                yield part.filter(pa.array(judge(shared.value, part.column(column))[2]))
 
-    return SparkSession.getActiveSession().sparkContext.broadcast(models)
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def judge(models: LanguageModels, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
