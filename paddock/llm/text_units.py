@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 SEGMENT_BYTES = 16 << 20
 #: Distinct units a task remembers before it starts afresh.
 REMEMBERED_UNITS = 1_500_000
+#: Units that are coded at a time.
+UNITS_PER_CALL = 100_000
 
 _SPACE, _LETTER, _CLOSING = 1, 2, 3
 _KIND = np.zeros(256, np.uint8)
@@ -98,8 +100,8 @@ class UnitTable:
         if new and len(known) + len(new) > self._limit and known:
             self._forget()
             known, new = self._rows, names
-        if new:
-            self._add(new)
+        for first in range(0, len(new), UNITS_PER_CALL):
+            self._add(new[first : first + UNITS_PER_CALL])
         return np.fromiter(map(known.__getitem__, names), np.int64, len(names))
 
     def field(self, index: int) -> np.ndarray:
