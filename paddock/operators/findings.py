@@ -3,8 +3,7 @@
 Two document forms are handled:
 
 - nested documents with a fixed schema (``runs`` as an array of structs), and
-- parsed JSON documents (VARIANT, from ``paddock.sources.reports.parse``), where ``runs``
-  and ``results`` count only when they are arrays.
+- parsed JSON documents (from ``paddock.sources.reports.parse``), whose results are VARIANT values.
 
 Row-level findings come from ``posexplode`` and keep 0-based positions; their expressions
 run in generated code. Counts explode the same way, keeping one row for a document
@@ -210,16 +209,6 @@ def kept_by_tool(
 # Parsed JSON documents --------------------------------------------------------------------
 
 
-def json_runs(doc: Column) -> Column:
-    """The document's ``runs`` when it is an array, else null."""
-    return F.try_variant_get(doc, "$.runs", "array<variant>")
-
-
-def json_results(run: Column) -> Column:
-    """A run's ``results`` when it is an array, else null."""
-    return F.try_variant_get(run, "$.results", "array<variant>")
-
-
 def json_text(value: Column, path: str) -> Column:
     """A field as text, '' when missing or null."""
     return F.coalesce(F.try_variant_get(value, path, "string"), F.lit(""))
@@ -227,15 +216,11 @@ def json_text(value: Column, path: str) -> Column:
 
 def json_summary(parsed: DataFrame) -> DataFrame:
     """(source, readable, runs, results) per report; counts are null for unreadable ones."""
-    doc = F.col("doc")
-    runs = json_runs(doc)
-    results = F.aggregate(
-        runs, F.lit(0).cast("long"), lambda acc, run: acc + _length(json_results(run))
-    )
-    readable = doc.isNotNull()
+    runs, readable = F.col("runs"), F.col("readable")
+    results = F.aggregate(runs, F.lit(0).cast("long"), lambda acc, run: acc + _length(run))
     return parsed.select(
         "source",
-        readable.alias("readable"),
+        "readable",
         F.when(readable, _length(runs)).cast("int").alias("runs"),
         F.when(readable, F.coalesce(results, F.lit(0).cast("long"))).alias("results"),
     )
@@ -243,9 +228,9 @@ def json_summary(parsed: DataFrame) -> DataFrame:
 
 def json_flatten(parsed: DataFrame, ranks: Mapping[str, int] = SEVERITY_RANKS) -> DataFrame:
     """One ranked row per result of each run of each readable report."""
-    runs = parsed.select("source", F.posexplode(json_runs(F.col("doc"))).alias("run_pos", "run"))
+    runs = parsed.select("source", F.posexplode("runs").alias("run_pos", "run"))
     results = runs.select(
-        "source", "run_pos", F.posexplode(json_results(F.col("run"))).alias("result_pos", "r")
+        "source", "run_pos", F.posexplode("run").alias("result_pos", "r")
     )
     r = F.col("r")
     return results.select(
@@ -261,14 +246,14 @@ def json_flatten(parsed: DataFrame, ranks: Mapping[str, int] = SEVERITY_RANKS) -
 def json_document_results(
     parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD, ranks: Mapping[str, int] = SEVERITY_RANKS
 ) -> DataFrame:
-    """As ``document_results``, for parsed reports (source, doc).
+    """As ``document_results``, for parsed reports (source, readable, runs).
 
     An unreadable report gives one row without results.
     """
     minimum = threshold_rank(threshold, ranks)
-    runs = parsed.select("source", F.posexplode_outer(json_runs(F.col("doc"))).alias("run_pos", "run"))
+    runs = parsed.select("source", F.posexplode_outer("runs").alias("run_pos", "run"))
     results = runs.select(
-        "source", "run_pos", F.posexplode_outer(json_results(F.col("run"))).alias("result_pos", "r")
+        "source", "run_pos", F.posexplode_outer("run").alias("result_pos", "r")
     )
     kept = F.coalesce(rank_of(resolve_json(F.col("r")), ranks) >= minimum, F.lit(False))
     return results.select("source", "run_pos", "result_pos", kept.alias("kept"))

@@ -61,7 +61,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_key_fanout(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """For each dimension key with more than one row: how many fact rows it joins.
+    """For each dimension key with more than one version: how many fact rows it joins.
 
     ``copies`` and ``versions`` are as in ``repeated_keys``; ``fact_rows`` counts the fact
     rows with that key and ``joined_rows`` the rows an inner join produces for it
@@ -69,7 +69,7 @@ def repeated_key_fanout(facts: DataFrame, dimension: DataFrame, key: str) -> Dat
     """
     per_key = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("fact_rows"))
     fact_rows = F.coalesce(F.col("fact_rows"), F.lit(0).cast("long"))
-    return repeated_keys(dimension, key).join(per_key, on=key, how="left").select(
+    return repeated_keys(dimension, key).where(F.col("versions") > 1).join(per_key, on=key, how="left").select(
         key, "copies", "versions", fact_rows.alias("fact_rows"), (fact_rows * F.col("copies")).alias("joined_rows")
     )
 

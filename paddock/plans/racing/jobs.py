@@ -253,8 +253,8 @@ def duplicate_circuit_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def circuit_versions_raced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Circuit keys delivered more than once, with the race rows they join and multiply."""
-    races = race_rows(spark, tables_dir).select("circuitId")
+    """Circuit keys delivered in several versions, with the race rows of silver that they multiply."""
+    races = race_rows(spark, tables_dir).where("year > 1978").select("circuitId")
     return quality.repeated_key_fanout(races, circuit_rows(spark, tables_dir), "circuitId").withColumnsRenamed(
         {"fact_rows": "race_rows"}
     )

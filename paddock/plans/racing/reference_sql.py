@@ -319,10 +319,10 @@ GROUP BY kind, line HAVING count(DISTINCT file_name) > 1
 
 CIRCUIT_VERSIONS_RACED = f"""
 WITH repeated AS ({DUPLICATE_CIRCUIT_KEYS}),
-raced AS (SELECT circuitId, count(*) AS n FROM race_rows WHERE circuitId IS NOT NULL GROUP BY circuitId)
+raced AS (SELECT circuitId, count(*) AS n FROM race_rows WHERE circuitId IS NOT NULL AND year > 1978 GROUP BY circuitId)
 SELECT r.circuitId, r.copies, r.versions, coalesce(x.n, 0) AS race_rows,
        coalesce(x.n, 0) * r.copies AS joined_rows
-FROM repeated r LEFT JOIN raced x ON r.circuitId = x.circuitId
+FROM repeated r LEFT JOIN raced x ON r.circuitId = x.circuitId WHERE r.versions > 1
 """
 
 DELIVERY_SUMMARY = f"""

@@ -29,7 +29,7 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counted reports (names ending in .sarif) as (source, doc), doc null when unreadable."""
+    """Counted reports (names ending in .sarif) as (source, readable, runs)."""
     return report_source.parse(report_source.counted(load(spark, tables_dir, "scan_reports")))
 
 
@@ -107,7 +107,7 @@ def findings_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def findings_unreadable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted reports that are not valid JSON; they yield no findings."""
-    return parsed_reports(spark, tables_dir).where(F.col("doc").isNull()).select("source")
+    return parsed_reports(spark, tables_dir).where(~F.col("readable")).select("source")
 
 
 def findings_flatten_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ class GateReport:
 
 
 def severity_gate(parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD) -> GateReport:
-    """The severity gate over parsed reports (source, doc).
+    """The severity gate over parsed reports (source, readable, runs).
 
     ``totals`` counts every report, unreadable ones included; unreadable reports are
     listed and yield no findings, and never fail the gate. No reports pass the gate.
@@ -141,7 +141,7 @@ def severity_gate(parsed: DataFrame, threshold: str | None = DEFAULT_THRESHOLD)
     ranked = findings.json_flatten(parsed)
     return GateReport(
         totals=findings.gate_totals(findings.json_document_results(parsed, threshold)),
-        unreadable=parsed.where(F.col("doc").isNull()).select("source"),
+        unreadable=parsed.where(~F.col("readable")).select("source"),
         first_findings=findings.first_n(findings.at_or_above(ranked, threshold)),
     )
 

@@ -35,7 +35,8 @@ RACES_CSV = T.StructType(
 
 # Reader options that give the declared CSV behaviour: a field that is empty, quoted
 # empty or unparseable becomes null, the row survives, dates must be yyyy-MM-dd.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd"}
+# A quote inside a quoted field is doubled; a backslash is an ordinary character.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "dateFormat": "yyyy-MM-dd", "escape": '"'}
 
 # Column names of the stored layers, in their logical order.
 BRONZE_CIRCUITS_COLUMNS = [

@@ -1,8 +1,7 @@
 """Code-scan reports: files or a (path, content) table, parsed into JSON values.
 
-Each report is one document. Parsing uses Spark's VARIANT type, so a report of any shape
-parses once and its fields are read by path; a report that is not valid JSON gets a null
-document and is counted as unreadable.
+Each report is one document. Its results become VARIANT values, whose fields are read by path
+whatever their types; a report that is not valid JSON has none and is counted as unreadable.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ import os
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.paths import last_segment
@@ -37,7 +36,8 @@ def read_report_files(spark: SparkSession, path: str, suffix: str = REPORT_SUFFI
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], "path string, content string")
-    file_path = F.col("_metadata.file_path")
+    # Spark gives paths with special characters percent-encoded; url_decode would also turn '+' into a space.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # A file named as the path itself is read whatever its name. Files inside a folder
     # never end with the folder's own full path, so this only matches that one file.
     named = path if urlparse(path).scheme else os.path.abspath(path)
@@ -50,8 +50,41 @@ def counted(reports: DataFrame, path_col: str = "path", suffix: str = REPORT_SUF
     return reports.filter(last_segment(F.col(path_col)).endswith(suffix))
 
 
+# The fields of a report that the findings are made of; severities may be of any type.
+_RESULTS = (
+    "runs array<struct<results: array<struct<ruleId: string, level: variant, "
+    "message: struct<text: string>, properties: struct<severity: variant>>>>>"
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+
+def _is_json(content: Column) -> Column:
+    """Whether the text is one JSON value and nothing else, of any size.
+
+    As the first member of an object, text after the value breaks the object or adds keys to it.
+    """
+    wrapped = F.concat(F.lit('{"d":'), content, F.lit(',"'), F.sha2(content, 256), F.lit('":0}'))
+    clean = F.from_json(wrapped, "ignored int, bad string", _STRICT)["bad"].isNull()
+    return F.coalesce((F.size(F.json_object_keys(wrapped)) == 2) & clean, F.lit(False))
+
+
 def parse(reports: DataFrame, path_col: str = "path", content_col: str = "content") -> DataFrame:
-    """(source, doc) with ``doc`` the parsed report, null when the text is not valid JSON."""
-    return reports.select(
-        F.col(path_col).alias("source"), F.try_parse_json(F.col(content_col)).alias("doc")
+    """(source, readable, runs): whether a report is valid JSON, and its results as JSON values by run.
+
+    ``runs`` and a run's ``results`` count only when they are arrays. A report is parsed as one VARIANT value where
+    possible. That type holds at most 128 MiB and no repeated keys; other reports are read field by field.
+    """
+    content = F.col("content")
+    whole = F.transform(
+        F.try_variant_get(F.try_parse_json(content), "$.runs", "array<variant>"),
+        lambda run: F.try_variant_get(run, "$.results", "array<variant>"),
+    )
+    by_field = F.transform(
+        F.from_json(content, _RESULTS)["runs"], lambda run: F.transform(run["results"], lambda r: F.to_variant_object(r))
+    )
+    text = F.col(content_col)
+    read = reports.select(F.col(path_col).alias("source"), text.alias("content"), _is_json(text).alias("readable"))
+    whole_fits = F.try_parse_json("content").isNotNull()
+    return read.select(
+        "source", "readable", F.when(F.col("readable"), F.when(whole_fits, whole).otherwise(by_field)).alias("runs")
     )

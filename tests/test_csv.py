@@ -89,3 +89,15 @@ def test_races_keep_time_as_text_and_only_iso_dates(spark):
     got = parse_lines(lines, RACES_CSV).orderBy("raceId").collect()
     assert got[0].date == dt.date(1999, 5, 2) and got[0].time == "14h00"
     assert got[1].date is None and got[1].time == "\\N"
+
+
+def test_doubled_quotes_and_backslashes_in_quoted_fields(spark, scratch_dir):
+    data = ['1,"a ""b"" c","x\\",Town,Land,1.5,2.5,3,u', '2,"r","n, m","",Land,1.5,2.5,3,u']
+    expected = [(1, 'a "b" c', "x\\", "Town", "Land", 1.5, 2.5, 3, "u"), (2, "r", "n, m", None, "Land", 1.5, 2.5, 3, "u")]
+    path = f"{scratch_dir}/circuits_quotes.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(["h,h,h,h,h,h,h,h,h", *data]) + "\n")
+    assert sorted(map(tuple, read_csv(spark, path, CIRCUITS_CSV).collect())) == expected
+    lines = [(path, i + 2, line) for i, line in enumerate(data)]
+    parsed = parse_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"), CIRCUITS_CSV)
+    assert sorted(map(tuple, parsed.select(*CIRCUITS_CSV.fieldNames()).collect())) == expected

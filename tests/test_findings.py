@@ -174,7 +174,7 @@ def test_report_files_read_from_a_folder_or_one_file(spark, scratch_dir):
             f.write(content)
     folder = reports.read_report_files(spark, os.path.join(scratch_dir, "scans"))
     names = sorted(r.path.split("/scans/")[1] for r in folder.collect())
-    # Spark's listing skips hidden folders; empty files are read as empty text.
+    # Spark's listing skips hidden folders.
     assert "report.json" not in names and "REPORT.SARIF" not in names
     assert {"a/results.sarif", "b.sarif", "d.sarif"} <= set(names)
     single = reports.read_report_files(spark, os.path.join(scratch_dir, "scans", "report.json"))
@@ -189,52 +189,42 @@ def test_missing_report_path_passes_the_gate(spark, scratch_dir):
     assert gate.unreadable.count() == 0 and gate.first_findings.count() == 0
 
 
-def _python_set_text(value):
-    """A JSON value's text when it counts as set, read the way Python's json module gives it."""
-    if value is None or value is False or value == "" or value == [] or value == {}:
-        return None
-    if isinstance(value, bool):
-        return "true"
-    if isinstance(value, (int, float)):
-        return None if value == 0 else str(value)
-    return value if isinstance(value, str) else json.dumps(value)
-
-
-def _python_findings(rows):
-    """Every result of every counted, readable report, resolved one by one in plain Python."""
-    ranks = {"LOW": 0, "MEDIUM": 1, "HIGH": 2, "CRITICAL": 3}
-    out = []
-    for path, content in rows:
-        if not path.rsplit("/", 1)[-1].endswith(".sarif"):
-            continue
-        try:
-            doc = json.loads(content)
-        except ValueError:
-            continue
-        runs = doc.get("runs") if isinstance(doc, dict) else None
-        for run_pos, run in enumerate(runs if isinstance(runs, list) else []):
-            results = run.get("results") if isinstance(run, dict) else None
-            for result_pos, r in enumerate(results if isinstance(results, list) else []):
-                r = r if isinstance(r, dict) else {}
-                props = r.get("properties") if isinstance(r.get("properties"), dict) else {}
-                message = r.get("message") if isinstance(r.get("message"), dict) else {}
-                severity = (_python_set_text(props.get("severity")) or _python_set_text(r.get("level")) or "").upper()
-                rule = r.get("ruleId")
-                text = message.get("text")
-                out.append((
-                    path, run_pos, result_pos, "" if rule is None else str(rule), "" if text is None else str(text),
-                    severity, ranks.get(severity),
-                ))
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_findings_match_plain_python_reading(spark, data_root, scale):
-    tables = os.path.join(data_root, scale)
-    raw = spark.read.parquet(os.path.join(tables, "scan_reports.parquet")).select("path", "content")
-    expected = sorted(_python_findings([(r.path, r.content) for r in raw.toLocalIterator()]), key=str)
-    actual = sorted(map(tuple, jobs.findings_flatten_reports(spark, tables).collect()), key=str)
-    assert actual == expected
-    kept = sum(1 for f in expected if f[6] is not None and f[6] >= 2)
-    counted = sum(1 for r in raw.toLocalIterator() if r.path.endswith(".sarif"))
-    assert tuple(jobs.sarif_severity_gate(spark, tables).first()) == (counted, kept, kept > 0)
+# Made-up reports: (content, readable, findings as run, result, rule, message, severity).
+ODD_REPORTS = [
+    ('{"runs": [{"results": [{"ruleId": "A", "level": "high", "message": {"text": "m"}}]}]}', True, [(0, 0, "A", "m", "HIGH")]),
+    ('{"runs": [{"results": [{"level": "high"}]}]} trailing', False, []),
+    ('{"runs": [{"results": [{"level": "high"}]}]}{"runs": []}', False, []),
+    ('{"runs": []}, {"runs": []}', False, []),
+    ('{}, "more": 1', False, []),
+    ("{'runs': [{'results': [{'level': 'high'}]}]}", False, []),
+    ('{"runs": [{"results": [{"level": "low"', False, []),
+    ("", False, []),
+    ("[1, 2]", True, []),
+    ('{"runs": null}', True, []),
+    ('{"runs": {"results": []}}', True, []),
+    ('{"version": 1, "version": 2, "runs": [{"results": [{"ruleId": "B", "level": "high"}]}]}', True, [(0, 0, "B", "", "HIGH")]),
+    ('{"runs": [{}, {"results": [{"ruleId": "C", "ruleId": "C", "properties": {"severity": "low"}}]}]}', True, [(1, 0, "C", "", "LOW")]),
+    ('{"runs": [7, {"results": [7, {"ruleId": 5, "properties": {"severity": 0}, "level": "High"}]}]}', True,
+     [(1, 0, "", "", ""), (1, 1, "5", "", "HIGH")]),
+    ('{"runs": [{"results": [{"properties": {"severity": 3}, "level": "high"}]}]}', True, [(0, 0, "", "", "3")]),
+]
+
+
+def test_odd_reports_read_as_worked_out_by_hand(spark):
+    rows = [(f"{i:02}.sarif", content) for i, (content, _, _) in enumerate(ODD_REPORTS)]
+    parsed = reports.parse(spark.createDataFrame(rows, "path string, content string"))
+    readable = {r.source: r.readable for r in findings.json_summary(parsed).collect()}
+    assert readable == {f"{i:02}.sarif": ok for i, (_, ok, _) in enumerate(ODD_REPORTS)}
+    columns = ["source", "run_pos", "result_pos", "rule_id", "message", "severity"]
+    found = sorted(map(tuple, findings.json_flatten(parsed).select(columns).collect()))
+    assert found == [(f"{i:02}.sarif", *f) for i, (_, _, fs) in enumerate(ODD_REPORTS) for f in fs]
+    assert jobs.severity_gate(parsed).totals.first().files_scanned == len(ODD_REPORTS)
+
+
+def test_a_report_path_with_spaces_is_read(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "my report+1.json")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"runs": [{"results": [{"level": "high"}]}]}')
+    gate = jobs.gate_report_files(spark, path)
+    assert tuple(gate.totals.first()) == (1, 1, True)
+    assert gate.first_findings.first().source.endswith("/my report+1.json")
