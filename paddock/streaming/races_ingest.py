@@ -6,8 +6,8 @@ log, so every file is appended exactly once, also across stops and restarts. A r
 file is a new file and is appended again. ``current_timestamp()`` in a streaming query is
 the instant of the micro-batch, so ``ingestion_date`` tells which batch took a row.
 
-The table and its checkpoint belong together: a new table needs a new checkpoint, and the
-table must be written only by this stream, because batch writes bypass the commit log.
+The table and its checkpoint belong together. A table that was written otherwise has no commit
+log, and one begun by the stream would hide its rows; such a table is refused.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans.racing.layers import bronze_races
 from paddock.schemas import BRONZE_RACES_COLUMNS, CSV_OPTIONS, RACES_CSV
-from paddock.sources.tables import ensure_schema, namespace_of, read_table
+from paddock.sources.tables import ensure_schema, namespace_of, quote, read_table
 
 # Bronze race rows as the stream writes them, for an ingest that has taken no file yet.
 BRONZE_RACES_SCHEMA = (
@@ -43,6 +43,16 @@ def race_file_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return bronze_races(reader.csv(landing)).select(*BRONZE_RACES_COLUMNS)
 
 
+def _refuse_foreign_table(spark: SparkSession, table: str) -> None:
+    """Raise an error if ``table`` exists without the commit log of a stream."""
+    if not spark.catalog.tableExists(table):
+        return
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}").where("col_name = 'Location'").first()
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{details.data_type}/_spark_metadata")
+    if not log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"{table} was not written by this stream, which would hide its rows; drop it or name another table")
+
+
 def ingest_new_race_files(
     spark: SparkSession,
     landing: str,
@@ -54,9 +64,11 @@ def ingest_new_race_files(
     """Append the race files not yet taken to ``table`` (laid out by season), then stop.
 
     Runs until every file present at the start has been taken, in batches of at most
-    ``files_per_batch`` files when given; rerun it when new files arrive. Returns the table.
+    ``files_per_batch`` files when given; rerun it when new files arrive. Returns the table. A table
+    that a batch job wrote is refused with a ValueError.
     """
     ensure_schema(spark, namespace_of(table), location_root)
+    _refuse_foreign_table(spark, table)
     try:
         query = (
             race_file_stream(spark, landing, files_per_batch)

@@ -14,6 +14,7 @@ from paddock.plans.scans import jobs as scan_jobs
 from paddock.sources.tables import ensure_schema, overwrite_table
 from paddock.streaming.gate_totals import update_gate_totals
 from paddock.plans.racing import layers as medallion
+from paddock.streaming import races_ingest
 from paddock.streaming.races_ingest import ingest_new_race_files, race_file_stream
 from paddock.streaming.silver_incremental import update_silver
 
@@ -125,3 +126,14 @@ def test_ingest_before_any_file_arrives_is_empty(spark, scratch_dir):
     )
     assert out.count() == 0
     assert out.columns == ["race_id", "race_year", "round", "circuit_id", "name", "ingestion_date"]
+
+
+def test_a_table_written_by_a_batch_job_is_refused(spark, scratch_dir):
+    table = "refused_bronze.races"
+    rows = spark.createDataFrame([(1, 1990, 1, 2, "n", None)], races_ingest.BRONZE_RACES_SCHEMA)
+    overwrite_table(rows, table, location_root=scratch_dir)
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    with pytest.raises(ValueError, match="hide its rows"):
+        ingest_new_race_files(spark, landing, table, os.path.join(scratch_dir, "checkpoint"), location_root=scratch_dir)
+    assert spark.table(table).count() == 1
