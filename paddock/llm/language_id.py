@@ -175,7 +175,7 @@ def _set_limits(models: LanguageModels, sample: DataFrame) -> None:
 
     rows = sample.select("lang", "text").mapInArrow(needed, "lang string, size double, bits double").where("size >= 50")
     for r in rows.groupBy("lang").agg(F.avg("bits").alias("mean"), F.stddev_pop("bits").alias("spread")).collect():
-        models.limits[models.languages.index(r.lang)] = r["mean"] + max(8 * r.spread, 0.5 * r["mean"])
+        models.limits[models.languages.index(r.lang)] = r["mean"] + max(8 * r.spread, r["mean"])
 
 
 def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
