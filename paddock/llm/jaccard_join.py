@@ -3,7 +3,8 @@
 Two sets can only reach the threshold if they share one of their first shingles in a common order. The order is
 rare first: shingles are ranked by their frequency in the corpus, held in a table of fixed size, so that
 passages which many documents share hardly ever make candidates. Candidates pass length, positional and suffix filters
-and are compared once.
+and are compared once. Part of the suffix filter runs inside the joins: each set has a bitmap in which every shingle turns
+one bit over, and two bitmaps differ in no more bits than their sets in shingles.
 
 A large group of near copies would give a pair for each two members. Since groups are what is asked for, members
 of a shingle's list are first compared with one of them, another one for each shingle, and then with the one that
@@ -30,6 +31,8 @@ from paddock.llm.text_units import slices_by_bytes
 #: The frequency table has 2 ** 20 cells; the map of wanted rows has 2 ** 23 bits.
 CELL_BITS, WANTED_BITS = 20, 23
 _BLOCK = 1 << 12
+#: 64-bit words of a set's bitmap. More words tell larger sets apart before their texts are compared.
+BITMAP_WORDS = 8
 
 
 def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
@@ -61,13 +64,13 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size and hashes of its set, and the set's prefix in the common order."""
+    """Per document: size, hashes and bitmap of its set, and the set's prefix in the common order."""
     classes = _frequency_classes(texts, words)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, 1, SLICE_BYTES):
-                sizes, first, second, prefixes = [], [], [], []
+                sizes, first, second, bitmaps, prefixes = [], [], [], [], []
                 for s in shingle_sets(part.column(1), words):
                     rank = classes[(s >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64)
                     order = np.sort(rank << np.uint64(56) | s >> np.uint64(8))
@@ -76,26 +79,32 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     sizes.append(n)
                     first.append(s.sum(dtype=np.uint64))
                     second.append(mix(s).sum(dtype=np.uint64))
+                    turned = np.bincount((s % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) & 1
+                    bitmaps.append(np.packbits(turned.astype(np.uint8)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0),
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array(first, np.uint64).view(np.int64)),
                         pa.array(np.array(second, np.uint64).view(np.int64)),
+                        pa.array(bitmaps, pa.list_(pa.int64())),
                         pa.array(prefixes, pa.list_(pa.int64())),
                     ],
-                    [ROW, "size", "set_a", "set_b", "prefix"],
+                    [ROW, "size", "set_a", "set_b", "bitmap", "prefix"],
                 )
 
-    return texts.mapInArrow(profile, f"{ROW} long, size long, set_a long, set_b long, prefix array<long>")
+    return texts.mapInArrow(profile, f"{ROW} long, size long, set_a long, set_b long, bitmap array<long>, prefix array<long>")
 
 
 def _possible(percent: int) -> str:
-    """Length and positional filter: sets of ``size`` and ``size_b`` whose shared shingle stands at ``place`` and
-    ``place_b`` share at most the shingles from there on, and those before it in the shorter prefix."""
+    """Length, positional and bitmap filter: sets of ``size`` and ``size_b`` whose shared shingle stands at ``place`` and
+    ``place_b`` share at most the shingles from there on, and those before it in the shorter prefix. They differ in at least
+    as many shingles as their bitmaps in bits."""
+    turned = " + ".join(f"bit_count(bitmap[{i}] ^ bitmap_b[{i}])" for i in range(BITMAP_WORDS))
     return (
         f"100 * least(size, size_b) >= {percent} * greatest(size, size_b) AND "
-        f"{100 + percent} * (least(place, place_b) + least(size - place, size_b - place_b)) >= {percent} * (size + size_b)"
+        f"{100 + percent} * (least(place, place_b) + least(size - place, size_b - place_b)) >= {percent} * (size + size_b) AND "
+        f"{100 + percent} * ({turned}) <= {100 - percent} * (size + size_b)"
     )
 
 
@@ -164,14 +173,16 @@ def similar_groups(
     turned = F.xxhash64("shingle")
     hubs = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turned)).alias("least"))
     hubs = hubs.where("n > 1").select("shingle", F.col("least").bitwiseXOR(turned).alias("hub"))
-    lists = saved(lists.join(hubs, "shingle"), "shared-shingles")
+    bitmaps = profiles.select(F.col(ROW).alias("node"), "bitmap")
+    lists = saved(lists.join(hubs, "shingle").join(bitmaps, "node"), "shared-shingles")
 
     possible = F.expr(_possible(percent))
+    other_side = [F.col(name).alias(f"{name}_b") for name in ("size", "place", "bitmap")]
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
 
     def with_hub(members: DataFrame) -> DataFrame:
         """Pairs of each list's members with its ``hub``."""
-        hub = members.where("node = hub").select("shingle", F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+        hub = members.where("node = hub").select("shingle", *other_side)
         pairs = members.where("node <> hub").join(hub, "shingle").where(possible)
         return pairs.withColumn("other", F.col("hub")).select(*pair).distinct()
 
@@ -195,13 +206,7 @@ def similar_groups(
         F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups")
     )
     apart = placed.join(shares.where("groups > 1"), "shingle").where("group <> largest")
-    others = placed.select(
-        "shingle",
-        F.col("node").alias("other"),
-        F.col("size").alias("size_b"),
-        F.col("place").alias("place_b"),
-        F.col("group").alias("group_b"),
-    )
+    others = placed.select("shingle", F.col("node").alias("other"), *other_side, F.col("group").alias("group_b"))
     rest = apart.join(others, "shingle").where("group <> group_b").where(possible).select(*pair).distinct()
     rest = saved(rest.join(first.union(second), ["a", "b"], "left_anti"), "other-pairs")
     links = links.union(_linked(rest, texts, words, percent))
