@@ -28,9 +28,9 @@ from paddock.llm.rows import ROW, numbered, saved
 from paddock.llm.shingles import SLICE_BYTES, mix, shingle_sets
 from paddock.llm.text_units import slices_by_bytes
 
-#: The frequency table has 2 ** 20 cells; the map of wanted rows has 2 ** 23 bits.
-CELL_BITS, WANTED_BITS = 20, 23
-_BLOCK = 1 << 12
+#: The frequency table has 2 ** 22 cells; the map of wanted rows has 2 ** 23 bits.
+CELL_BITS, WANTED_BITS = 22, 23
+_BLOCK = 1 << 14
 #: 64-bit words of a set's bitmap. More words tell larger sets apart before their texts are compared.
 BITMAP_WORDS = 8
 
@@ -39,19 +39,21 @@ def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
     """Class of each cell of shingles by the documents they occur in, on a logarithmic scale."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int64)
+        cells = np.zeros(1 << CELL_BITS, np.int32)
         for batch in batches:
             for part in slices_by_bytes(batch, 1, SLICE_BYTES):
                 sets = [*shingle_sets(part.column(1), words)]
                 found = (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-                cells += np.bincount(found, minlength=len(cells))
-        blocks = cells.astype(np.int32).reshape(-1, _BLOCK)
+                cells += np.bincount(found, minlength=len(cells)).astype(np.int32)
+        blocks = cells.reshape(-1, _BLOCK)
         yield pa.RecordBatch.from_pydict(
-            {"block": np.arange(len(blocks), dtype=np.int32), "counts": [b.tobytes() for b in blocks]}
+            {"block": np.arange(len(blocks), dtype=np.int32), "counts": [pa.compress(b, "zstd", asbytes=True) for b in blocks]}
         )
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int32).astype(np.int64) for c in group["counts"])
+        total = np.zeros(_BLOCK, np.int64)
+        for counts in group["counts"]:
+            total += np.frombuffer(pa.decompress(counts, 4 * _BLOCK, "zstd"), np.int32)
         classes = np.minimum(4 * np.log2(total + 1), 255).astype(np.uint8)
         return pd.DataFrame({"block": group["block"].iloc[:1], "classes": [classes.tobytes()]})
 
@@ -166,9 +168,9 @@ def similar_groups(
     # Equal sets are one node, named by its first row.
     same = ["size", "set_a", "set_b"]
     nodes = saved(profiles.where("size > 0").groupBy(*same).agg(F.min(ROW).alias("node")), "distinct-sets")
-    lists = profiles.join(nodes.select(F.col("node").alias(ROW)), ROW, "left_semi").select(
-        F.col(ROW).alias("node"), "size", F.posexplode("prefix").alias("place", "shingle")
-    )
+    prefixes = profiles.join(nodes.select(F.col("node").alias(ROW)), ROW, "left_semi")
+    prefixes = saved(prefixes.select(F.col(ROW).alias("node"), "size", "prefix"), "prefixes")
+    lists = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
     # The node of each list that others meet first: another one for each shingle, found by a plain minimum.
     turned = F.xxhash64("shingle")
     hubs = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turned)).alias("least"))
@@ -180,21 +182,22 @@ def similar_groups(
     other_side = [F.col(name).alias(f"{name}_b") for name in ("size", "place", "bitmap")]
     pair = [F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")]
 
-    def with_hub(members: DataFrame) -> DataFrame:
+    def with_hub(members: DataFrame, hubs: DataFrame) -> DataFrame:
         """Pairs of each list's members with its ``hub``."""
-        hub = members.where("node = hub").select("shingle", *other_side)
-        pairs = members.where("node <> hub").join(hub, "shingle").where(possible)
+        pairs = members.join(hubs, "shingle").where("node <> hub").where(possible)
         return pairs.withColumn("other", F.col("hub")).select(*pair).distinct()
 
-    first = saved(with_hub(lists), "first-pairs")
+    first = with_hub(lists.where("node <> hub").drop("hub"), lists.where("node = hub").select("shingle", "hub", *other_side))
+    first = saved(first, "first-pairs")
     links = saved(_linked(first, texts, words, percent), "first-links")
     # The text that near copies were made from is close to most of them, though they may be far from each other. It is
     # linked with the most hubs by now; let it be the hub of its lists.
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(links.select("b", "a"))
     central = ends.join(lists.select("hub").distinct(), "hub", "left_semi").groupBy("node").count()
-    ranked = lists.drop("hub").join(central, "node")
-    best = ranked.groupBy("shingle").agg(F.max_by("node", F.struct("count", "node")).alias("hub"))
-    second = with_hub(lists.drop("hub").join(best, "shingle")).join(first, ["a", "b"], "left_anti")
+    ranked = lists.select("shingle", "node", "size", "place").join(central, "node")
+    best = ranked.groupBy("shingle").agg(F.max_by(F.struct("node", "size", "place"), F.struct("count", "node")).alias("best"))
+    best = best.select("shingle", "best.*").join(bitmaps, "node").select("shingle", F.col("node").alias("hub"), *other_side)
+    second = with_hub(lists.drop("hub"), best).join(first, ["a", "b"], "left_anti")
     second = saved(second, "second-pairs")
     links = saved(links.union(_linked(second, texts, words, percent)), "hub-links")
 

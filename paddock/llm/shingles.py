@@ -10,7 +10,7 @@ import pyarrow as pa
 from paddock.llm.text_units import text_buffers
 
 #: Bytes of text that are hashed at a time; about 40 bytes of memory are needed for each.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
