@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.rows import ROW, numbered, saved
+from paddock.llm.rows import ROW, saved
 from paddock.session import fresh_path
 
 #: Most leading hash bits that the directory looks at; it has at most 2 ** 12 entries.
@@ -51,7 +51,7 @@ def bucket_directory(counts: dict[int, int], capacity: int, bits: int = DIRECTOR
 
 
 def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> None:
-    """Write the index of ``docs`` (``_row_number, doc_id, text``) to ``path``.
+    """Write the index of ``docs`` (``doc_id, text``) to ``path``.
 
     An entry has ``bucket, key, text_sha256, keep_id, group_size``. Copies are combined inside each task before
     texts are shuffled, so a text that a third of all rows share costs no more than others.
@@ -78,18 +78,22 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
     )
 
 
-def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """One row per document: ``_row_number, doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when they are identical after lower-casing A-Z. The row with the largest id of a group stays;
     of repeated rows with that id, the first. A null text counts as empty; a null id is less than any other.
+    ``row_col`` names stored row numbers; without it, rows are numbered here.
     """
     spark = docs.sparkSession
-    rows = numbered(docs).select(
-        ROW, F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    rows = docs.select(
+        row.alias(ROW), F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text")
     )
     path = fresh_path(spark, "text-index")
-    build_index(rows, path)
+    build_index(rows.drop(ROW), path)
     text = lower_ascii(F.col("text"))
     keyed = saved(
         rows.select(ROW, "doc_id", text.alias("text")).select(

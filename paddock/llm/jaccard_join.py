@@ -153,16 +153,23 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
 
 def similar_groups(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
     """One row per document: ``_row_number, doc_id, n_shingles, component, component_id``.
 
     Documents are linked when the shingles they share are at least ``percent`` of those in either; words are runs without
     ASCII white space, with A-Z lower-cased. ``component_id`` is the least id reachable by links and ``component`` a row number
     that its documents share. Documents without words (null texts too) are linked with nothing; equal sets are linked; a null id
-    counts only if all ids of its group are null. ``docs`` is a stored table; other columns are ignored.
+    counts only if all ids of its group are null. ``row_col`` names stored row numbers; without it, rows are numbered and stored
+    here. Other columns are ignored.
     """
-    texts = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    columns = [F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")]
+    texts = docs.select(F.col(row_col).alias(ROW), *columns) if row_col else numbered(docs.select(*columns))
     ids, texts = texts.select(ROW, "doc_id"), texts.select(ROW, "text")
     profiles = saved(_profiles(texts, words, percent), "shingle-profiles")
     # Equal sets are one node, named by its first row.

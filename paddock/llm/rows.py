@@ -1,7 +1,7 @@
 """Row identity for operators that decide about documents apart from their texts.
 
-Ids of documents may repeat, so decisions are kept by row. A row's number is its place in the scan of
-a stored table, which is the same each time the table is scanned, also after a lost task.
+Ids of documents may repeat, so decisions are kept by row. How files are dealt to tasks can change from one scan to
+the next, and with it a row's place in the scan. Rows are therefore numbered once and stored with their numbers.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ ROW = "_row_number"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, a stored table, with the number of each row as ``_row_number``."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """``docs`` written to shared storage with the number of each row as ``_row_number``."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
 
 
-def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows numbered in ``dropped``."""
-    return numbered(docs).join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows``, as ``numbered`` returned them, without those numbered in ``dropped`` and without the numbers."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:

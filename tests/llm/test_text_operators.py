@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -212,6 +213,35 @@ def test_near_copies_far_from_each_other_are_one_group(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+@pytest.fixture
+def many_files(spark):
+    """Ten different texts, three copies of each, in 30 files."""
+    path = fresh_path(spark, "test-files")
+    rows = [(i, f"{_prose(100 + i % 10, 40)} {i % 10}") for i in range(30)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(30, "doc_id").write.parquet(path)
+    yield spark.read.parquet(path)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.one_of_equal_texts, corpus_pipeline.one_of_similar_texts])
+def test_judged_rows_are_dropped_however_files_are_dealt(spark, many_files, stage):
+    kept = stage(spark, many_files, "")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")  # from now on, each file is a partition of its own
+    assert sorted(r.doc_id % 10 for r in kept.collect()) == [*range(10)]
+
+
+def test_similar_groups_hold_however_files_are_dealt(spark, many_files, monkeypatch):
+    sizes, save = itertools.chain(["8k"], itertools.repeat("128m")), jaccard_join.saved
+
+    def saved(df, purpose):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return save(df, purpose)
+
+    monkeypatch.setattr(jaccard_join, "saved", saved)
+    found = jaccard_join.similar_groups(many_files, words=3, percent=90).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, i % 10) for i in range(30)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
