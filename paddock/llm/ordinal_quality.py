@@ -6,12 +6,12 @@ it between ordered thresholds. That yields the expected grade and the chance to
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,38 +22,84 @@ from paddock.llm.text_units import UnitTable, slices_by_bytes
 FEATURE_BITS = 18
 #: Rated texts that the model is fitted on, about.
 RATED_TEXTS = 8000
-_WORD = re.compile(r"\w+|[^\w\s]+")
+#: Scripts that put no spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+#: A run in such a script, another word with its accents and vowel signs, or the signs between words.
+_PARTS = regex.compile(rf"([{_UNSPACED}]++)|((?:(?![{_UNSPACED}])[\p{{L}}\p{{M}}\p{{N}}\u200c\u200d])++)|([^\p{{L}}\p{{M}}\p{{N}}\s\u200c\u200d]++)")
+_REPEATED = regex.compile(r"(.)\1{3,}")
 
 
-def _features(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashed features for each unit of text: its word, and the signs around it with its case."""
-    words, signs = [], []
-    for unit in units:
-        found = _WORD.findall(unit)
-        letters = next((w for w in found if w[0].isalnum()), "")
-        words.append(hash_name(letters.lower()))
-        marks = "".join([w for w in found if not w[0].isalnum()])[:3]
-        signs.append(hash_name(f"{marks} {'A' if len(letters) > 1 and letters.isupper() else 'a'}"))
-    shift = np.uint64(64 - FEATURE_BITS)
-    return (mix(np.array(words, np.uint64)) >> shift).astype(np.int64), (mix(np.array(signs, np.uint64)) >> shift).astype(np.int64)
+def _words(unit: str) -> list[tuple[str, str]]:
+    """Each word of ``unit`` with the signs after it; the first also has those before it.
+
+    Runs without spaces give all their sequences of two and of three characters.
+    """
+    plain = unit.strip()
+    if plain.isascii() and plain.isalnum():
+        return [(plain, "")]
+    words, signs = [], [""]
+    for run, word, marks in _PARTS.findall(unit):
+        if marks:
+            signs[-1] += marks
+            continue
+        found = [word] if word else [run[i : i + n] for n in (2, 3) for i in range(len(run) - n + 1)] or [run]
+        signs += [""] * (len(found) - (not words))
+        words += found
+    return [*zip(words or [""], signs)]
+
+
+class _WordTable:
+    """Two hashed features for each word: the word, and the signs around it with its case."""
+
+    def __init__(self):
+        self._table = UnitTable(self._code)
+        self._flat, self._used = np.empty((2, 1 << 16), np.int32), 0
+
+    def _code(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not self._table._rows:
+            self._used = 0
+        names, counts = [], []
+        for unit in units:
+            found = _words(unit)
+            counts.append(len(found))
+            for word, marks in found:
+                case = "A" if len(word) > 1 and word.isupper() else "a"
+                marks = _REPEATED.sub(r"\1\1\1", marks) if len(marks) > 3 else marks
+                names.append((hash_name(word.lower()), hash_name(f"{marks} {case}")))
+        start, end = self._used, self._used + len(names)
+        if end > self._flat.shape[1]:
+            self._flat = np.concatenate([self._flat[:, :start], np.empty((2, end), np.int32)], axis=1)
+        self._flat[:, start:end] = (mix(np.array(names, np.uint64).ravel()) >> np.uint64(64 - FEATURE_BITS)).reshape(-1, 2).T
+        self._used = end
+        counts = np.array(counts, np.int64)
+        return start + np.cumsum(counts) - counts, counts
+
+    def read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each segment of ``texts``: features of its words, the texts that end or begin inside it, and how many of its
+        words lie before each."""
+        for rows, ends, units_before in self._table.read(texts):
+            counts = self._table.field(1)[rows]
+            sums = np.concatenate([[0], np.cumsum(counts)])
+            places = np.repeat(self._table.field(0)[rows] - sums[:-1], counts) + np.arange(sums[-1])
+            yield self._flat[:, places], ends, sums[units_before]
 
 
 def hash_name(name: str) -> int:
-    return int.from_bytes(name.encode()[:64], "little") % 0xFFFFFFFFFFFFFFC5
+    return int.from_bytes(name.encode(), "little") % 0xFFFFFFFFFFFFFFC5
 
 
-_units = UnitTable(_features)
+_word_table = _WordTable()
 
 
 def text_features(texts: pa.Array) -> list[np.ndarray]:
     """Distinct feature numbers of each text. One says how much the text repeats its words."""
     parts: list[list[np.ndarray]] = [[] for _ in range(len(texts) + 1)]
     doc = 0
-    for rows, ends, units_before in _units.read(texts):
-        words, signs, at = _units.field(0)[rows], _units.field(1)[rows], 0
-        for end, stop in [*zip(ends.tolist(), units_before.tolist()), (None, len(rows))]:
+    for features, ends, words_before in _word_table.read(texts):
+        at = 0
+        for end, stop in [*zip(ends.tolist(), words_before.tolist()), (None, features.shape[1])]:
             if stop > at:
-                parts[doc].append(np.stack([words[at:stop], signs[at:stop]]))
+                parts[doc].append(features[:, at:stop])
                 at = stop
             doc = doc if end is None else min(end, len(texts))
     out = []

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,6 +285,21 @@ def test_grades_are_learned_in_order(spark, docs, empty):
     assert ordinal_quality.grade(empty, ordinal_quality.fit(empty.withColumn("grade", F.lit(1)))).count() == 0
 
 
+def test_every_word_is_a_feature():
+    def among(word: str, text: str) -> bool:
+        alone, found = ordinal_quality.text_features(pa.array([word, text]))
+        return set(alone) <= set(found)
+
+    # Made up for the test: words after hyphens, slashes, quotes and underscores, and in scripts of other kinds.
+    assert among("idiot", "a stupid-idiot b") and among("idiot", "he/idiot b") and among("idiot", "“so” idiot b")
+    assert among("idiot", "an _idiot_ b") and among("학교에", "나는 오늘 학교에 갔다")
+    korean = "나는 오늘 아침 일찍 학교에 걸어서 갔다"
+    assert [w for w, _ in ordinal_quality._words(korean)] == korean.split()
+    assert [w for w, _ in ordinal_quality._words("हिन्दी में")] == ["हिन्दी", "में"]
+    assert [w for w, _ in ordinal_quality._words("很好吃")] == ["很好", "好吃", "很好吃"]
+    assert ordinal_quality.hash_name("a" * 64 + "b") != ordinal_quality.hash_name("a" * 64 + "c")
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
