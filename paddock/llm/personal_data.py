@@ -1,8 +1,8 @@
 """Personal data in texts: sure patterns, and doubtful candidates chosen by boosted trees.
 
 Sure patterns (with their checksums and ranges) always count. Wider generators propose further spans, which may overlap. A candidate is
-described by its format and by the words before it; gradient-boosted trees learn from the candidates that sure spans confirm how likely
-such a description is to be personal data. Those above a threshold set for precision are added.
+described by its format and by the words before it; gradient-boosted trees learn from labelled examples how likely such a description
+is to be personal data. Those above a threshold set for precision are added.
 
 All of it runs on built-in functions. Patterns never try a run of characters twice, so texts of any length take linear time.
 """
@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.personal_data_examples import labelled_examples
 from paddock.llm.rows import saved
 
 KINDS = ("email", "ip", "card", "phone")
@@ -31,7 +32,7 @@ SURE = {
 }
 #: Generators with high recall: spelled-out addresses, long addresses, card-like numbers, and numbers without a country.
 DOUBTFUL = {
-    "email": rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[]\x20?dot\x20?[)\]])\x20?[A-Za-z0-9-]++)++",
+    "email": rf"(?<!{_LOCAL}){_LOCAL}++\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20\.\x20|\x20?[(\[]\x20?dot\x20?[)\]]\x20?)[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "card": r"(?<![0-9A-Za-z])[0-9]{4}[\x20-]?[0-9]{4}[\x20-]?[0-9]{4}[\x20-]?[0-9]{1,7}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
@@ -41,7 +42,7 @@ _NEEDS = {"email": r"@|[(\[]\x20?at\x20?[)\]]", "ip": r"[0-9]\.[0-9]|[0-9A-Fa-f]
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 _CONTEXT = r"(?i)(?:mail|contact|address|host|server|card|visa|account|phone|tel|call|fax|mobile)[^\p{L}]{0,4}$"
 #: Yes-or-no features, as bits of a candidate's description after two bits for its kind.
-FEATURES = ("context", "brackets", "dashes", "spaces", "dots", "in_word", "line_start", "checksum")
+FEATURES = ("context", "brackets", "dashes", "spaces", "dots", "in_word", "line_start", "well_formed")
 PRECISION = 0.95
 
 
@@ -78,6 +79,17 @@ def _valid(span: Column) -> Column:
     )
 
 
+def _well_formed(span: Column) -> Column:
+    """A domain ends in letters, an IPv6 address has a longer group, a card's checksum holds, and area codes start with 2 to 9."""
+    match = span["match"]
+    return (
+        F.when(span["kind"] == 0, match.rlike(r"[^A-Za-z0-9-][A-Za-z]{2,}$"))
+        .when(span["kind"] == 1, match.rlike("[0-9A-Fa-f]{3}"))
+        .when(span["kind"] == 2, F.call_function("luhn_check", F.regexp_replace(match, "[^0-9]", "")))
+        .otherwise(match.rlike(r"[2-9][0-9]{2}\)?[\x20.-]{1,2}[2-9][0-9]{2}[\x20.-][0-9]{4}$"))
+    )
+
+
 def _description(span: Column) -> Column:
     """Kind and features of a candidate as one number below ``4 * 2 ** len(FEATURES)``."""
     match, before = span["match"], span["before"]
@@ -89,7 +101,7 @@ def _description(span: Column) -> Column:
         match.contains("."),
         before.rlike(r"[\p{L}_=/#]$"),
         (before == "") | before.endswith("\n"),
-        F.call_function("luhn_check", F.regexp_replace(match, "[^0-9]", "")),
+        _well_formed(span),
     ]
     total = span["kind"]
     for i, mark in enumerate(marks):
@@ -131,35 +143,33 @@ class CandidateModel:
     accepted: list[int]
 
 
-def fit_candidates(proposed: DataFrame, precision: float = PRECISION) -> CandidateModel:
-    """Boost trees on all candidates, counted by description, and set the threshold that reaches ``precision``.
-
-    A candidate is confirmed if a sure span of its kind overlaps it.
-    """
-    each = proposed.select("sure", F.explode("doubtful").alias("c"))
-    confirmed = F.exists("sure", lambda s: (s["kind"] == F.col("c.kind")) & (s["start"] < F.col("c.end")) & (F.col("c.start") < s["end"]))
-    counted = each.groupBy(F.col("c.description").alias("description"), confirmed.cast("double").alias("label"))
+def fit_candidates(spark: SparkSession, precision: float = PRECISION) -> CandidateModel:
+    """Boost trees on the labelled examples, counted by description, and set the threshold that reaches ``precision``."""
+    examples = spark.createDataFrame(labelled_examples(), "text string, kind string, label int")
+    each = _proposed(examples).select("kind", "label", F.explode("doubtful").alias("c"))
+    each = each.where(F.get(F.array(*map(F.lit, KINDS)), "c.kind") == F.col("kind"))
+    counted = each.groupBy(F.col("c.description").alias("description"), F.col("label").cast("double").alias("label"))
     bits = [F.expr(f"cast(description % 4 = {k} AS double)").alias(f"kind_{k}") for k in range(4)]
     bits += [F.expr(f"cast((description & {4 << i}) > 0 AS double)").alias(name) for i, name in enumerate(FEATURES)]
     table = counted.agg(F.count("*").cast("double").alias("n")).select("*", *bits)
     names = [f"kind_{k}" for k in range(4)] + list(FEATURES)
     table = saved(VectorAssembler(inputCols=names, outputCol="features").transform(table).coalesce(1), "candidate-counts")
-    if table.select("label").distinct().count() < 2:
-        # All alike: confirmed ones are sure spans anyway, and nothing speaks for the others.
-        return CandidateModel([])
     trees = GBTClassifier(weightCol="n", maxIter=8, maxDepth=3, stepSize=0.3, seed=5).fit(table)
-    scored = trees.transform(table).select("description", "label", "n", vector_to_array("probability")[1].alias("p"))
+    chance = vector_to_array("probability")[1].alias("p")
     groups: dict[float, list] = {}
-    for r in scored.collect():
+    for r in trees.transform(table).select("label", "n", chance).collect():
         groups.setdefault(r.p, []).append(r)
-    accepted, right, total = [], 0.0, 0.0
+    least, right, total = 2.0, 0.0, 0.0
     for p in sorted(groups, reverse=True):
         right += sum(r.n for r in groups[p] if r.label)
         total += sum(r.n for r in groups[p])
         if right < precision * total:
             break
-        accepted += [r.description for r in groups[p]]
-    return CandidateModel(sorted(set(accepted)))
+        least = p
+    # Texts have more descriptions than the examples.
+    every = spark.range(4 << len(FEATURES)).select(F.col("id").cast("int").alias("description")).select("*", *bits)
+    every = trees.transform(VectorAssembler(inputCols=names, outputCol="features").transform(every))
+    return CandidateModel(sorted(r.description for r in every.select("description", chance).collect() if r.p >= least))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -168,8 +178,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``spans`` holds the sure ones and the accepted candidates that overlap none of them, nor an accepted one before.
     Positions count code points and ends are exclusive. Repeated rows keep their rows; other columns are ignored.
     """
-    proposed = saved(propose(docs, id_col, text_col), "proposed-spans")
-    return proposed.select("doc_id", "sure", _chosen(fit_candidates(proposed)).alias("spans"))
+    model = fit_candidates(docs.sparkSession)
+    return propose(docs, id_col, text_col).select("doc_id", "sure", _chosen(model).alias("spans"))
 
 
 def _chosen(model: CandidateModel) -> Column:
@@ -183,8 +193,7 @@ def _chosen(model: CandidateModel) -> Column:
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each span in ``text_col`` replaced by its kind in brackets; null texts and other columns stay."""
     rows = docs.select(F.struct("*").alias("document"), F.coalesce(text_col, F.lit("")).alias("text"))
-    candidates = saved(_proposed(rows.select("text")).select("sure", "doubtful"), "proposed-spans")
-    model = fit_candidates(candidates)
+    model = fit_candidates(docs.sparkSession)
     spanned = _proposed(rows).select("document", "text", _chosen(model).alias("spans"))
     text, names = F.col("text"), F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
 

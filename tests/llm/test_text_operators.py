@@ -260,6 +260,29 @@ def test_personal_data_is_found_and_redacted(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_candidates_that_sure_patterns_miss_are_added(spark):
+    # Made up for the test: a value, whether it is personal data, and words around it.
+    cases = [
+        ("ann.lee (at) sample (dot) com", True, "Please write to {}. Thanks"),
+        ("tom[at]sample.net", True, "ask {} about it"),
+        ("2001:db8:1:2:3:4:5:6", True, "came from {} at night"),
+        ("4012 8888 8888 1881", True, "paid by {} 12/27 in full"),
+        ("(303) 555-0188", True, "you can reach us, {}, all day"),
+        ("303-555-0188", True, "or {} at home"),
+        ("doors (at) 8.15", False, "see {} tonight"),
+        ("01:02:03:04:05:06:07:08", False, "the key {} is shown"),
+        ("4012 8888 8888 1882", False, "the code {} is shown"),
+        ("100-300-5000", False, "sizes {} are sold"),
+    ]
+    texts = [text.format(value) for value, _, text in cases]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    rows = personal_data.find_personal_data(docs).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in rows}
+    assert found == {i: [v] if personal else [] for i, (v, personal, _) in enumerate(cases)}
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert clean[0] == "Please write to [email]. Thanks" and clean[2] == "came from [ip] at night"
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     # Invented words with the letters that two made-up languages prefer.
     draw = np.random.default_rng(9)
