@@ -50,10 +50,16 @@ def bucket_directory(counts: dict[int, int], capacity: int, bits: int = DIRECTOR
     return directory
 
 
+def _prefix(key: str) -> Column:
+    """The leading bits of ``key``, by which the directory names its bucket."""
+    return F.shiftrightunsigned(key, 64 - DIRECTORY_BITS).cast("int").alias("prefix")
+
+
 def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> None:
     """Write the index of ``docs`` (``doc_id, text``) to ``path``.
 
-    An entry has ``bucket, key, text_sha256, keep_id, group_size``. Copies are combined inside each task before
+    The folder ``directory`` has the ``bucket`` of each ``prefix`` of a key. Those in ``entries`` have
+    ``bucket, key, text_sha256, keep_id, group_size``. Copies are combined inside each task before
     texts are shuffled, so a text that a third of all rows share costs no more than others.
     """
     spark = docs.sparkSession
@@ -64,20 +70,24 @@ def build_index(docs: DataFrame, path: str, capacity: int = BUCKET_ENTRIES) -> N
     entries = saved(
         distinct.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"), "index-entries"
     )
-    leading = F.shiftrightunsigned("key", 64 - DIRECTORY_BITS).cast("int")
-    counts = {r.prefix: r["count"] for r in entries.groupBy(leading.alias("prefix")).count().collect()}
+    counts = {r.prefix: r["count"] for r in entries.groupBy(_prefix("key")).count().collect()}
     buckets = F.split(F.lit(",".join(map(str, bucket_directory(counts, capacity)))), ",")
     directory = spark.range(1).select(F.posexplode(buckets.cast("array<int>")).alias("prefix", "bucket"))
+    directory.coalesce(1).write.parquet(f"{path}/directory")
     (
-        entries.withColumn("prefix", leading)
-        .join(F.broadcast(directory), "prefix")
-        .drop("prefix")
+        _with_buckets(entries, path)
         .repartitionByRange("bucket", "key")
         .sortWithinPartitions("bucket", "key")
-        .write.parquet(path)
+        .write.parquet(f"{path}/entries")
     )
 
 
+def _with_buckets(keyed: DataFrame, path: str) -> DataFrame:
+    """``keyed`` with the ``bucket`` that the directory of the index in ``path`` gives for each key."""
+    directory = keyed.sparkSession.read.parquet(f"{path}/directory")
+    return keyed.select("*", _prefix("key")).join(F.broadcast(directory), "prefix").drop("prefix")
+
+
 def find_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
 ) -> DataFrame:
@@ -105,10 +115,8 @@ def find_copies(
 
 
 def look_up(spark: SparkSession, keyed: DataFrame, path: str) -> DataFrame:
-    """Groups of the rows of ``keyed`` by the index in ``path``."""
-    found = keyed.join(
-        spark.read.parquet(path).select("key", "text_sha256", "keep_id", "group_size"), ["key", "text_sha256"]
-    )
+    """Groups of the rows of ``keyed`` by the index in ``path``: its directory names the bucket that has a row's entry."""
+    found = _with_buckets(keyed, path).join(spark.read.parquet(f"{path}/entries"), ["bucket", "key", "text_sha256"])
     largest = keyed.groupBy("key", "text_sha256", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id")).agg(
         F.min(ROW).alias("first"), F.count("*").alias("n")
     )

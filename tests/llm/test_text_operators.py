@@ -165,6 +165,19 @@ def test_directory_doubles_until_buckets_fit():
     assert directory == [0, 0, 1, 1, 2, 2, 3, 4]  # the last can't be split further
 
 
+def test_entries_are_found_through_the_directory(spark):
+    path, n = fresh_path(spark, "test-index"), 40
+    texts = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    exact_dedup.build_index(texts, path, capacity=4)
+    keyed = texts.select(
+        F.col("doc_id").alias("_row_number"), "doc_id", F.xxhash64("text").alias("key"), F.sha2("text", 256).alias("text_sha256")
+    )
+    found = exact_dedup.look_up(spark, keyed, path)
+    assert any("/directory/" in name for name in found.inputFiles())
+    assert sorted(r.keep_id for r in found.collect()) == [*range(n)]
+    assert spark.read.parquet(f"{path}/entries").select("bucket").distinct().count() > 4
+
+
 def test_only_ascii_is_lowered(spark):
     df = spark.createDataFrame([("ÀÉ Straße ABC Σ",), ("ABC é",), ("İI",)], "t string")
     assert [r[0] for r in df.select(exact_dedup.lower_ascii(F.col("t"))).collect()] == ["ÀÉ straße abc Σ", "abc é", "İi"]
