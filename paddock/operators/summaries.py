@@ -26,16 +26,18 @@ def altitude_range(silver: DataFrame) -> DataFrame:
 _LABELS = ("country", "race_type", "near_equator")
 
 
-def _per_label_combination(silver: DataFrame) -> DataFrame:
+def _per_label_combination(silver: DataFrame, races: str | None = None) -> DataFrame:
     """Season, label values and their location count and altitude range.
 
+    ``races`` names a column with the number of races that a row stands for; without it, each row is one.
+
     A maximum of strings has no fixed-width buffer, so Spark would plan it as a sort
     aggregation, sorting every task's rows. Grouping by the label values first keeps the
     strings as grouping keys, which hash aggregation handles; its result has at most one
     row per season and label combination, and the string maxima are taken over that.
     """
     return silver.groupBy("race_year", *_LABELS).agg(
-        F.count("location").alias("_located"),
+        F.sum(F.when(F.col("location").isNull(), 0).otherwise(F.col(races) if races else 1)).alias("_located"),
         F.max("altitude").alias("_highest"),
         F.min("altitude").alias("_lowest"),
     )
@@ -51,15 +53,17 @@ def greatest_labels(silver: DataFrame) -> DataFrame:
     )
 
 
-def season_summary(silver: DataFrame) -> DataFrame:
+def season_summary(silver: DataFrame, races: str | None = None) -> DataFrame:
     """The gold table: the three season summaries above in one aggregation.
 
+    ``races`` names a column with the number of races that a row stands for; without it, each row is one.
+
     The result has one row per season, so it is small whatever the input size. After the
     aggregations (which stay spread over tasks) it is moved into one partition and
     sorted there, newest season first, so it is written as one sorted file.
     """
     return (
-        _per_label_combination(silver)
+        _per_label_combination(silver, races)
         .groupBy("race_year")
         .agg(
             F.sum("_located").alias("conteo"),

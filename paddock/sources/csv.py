@@ -72,3 +72,35 @@ def parse_lines(
         .select(*keep, parsed)
         .select(*keep, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields])
     )
+
+
+# A comma and the field after it: quoted (a doubled quote stands for one), quoted without an end, or bare.
+_FIELD = r',(?:"(?:[^"]++|"")*+(?:"[^,]*+|$)|[^,]*+)'
+
+
+def raw_fields(line: Column) -> Column:
+    """The texts of a CSV line's fields in their order, without their enclosing quotes, whatever the schema expects."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(0))
+
+    def text(field: Column) -> Column:
+        bare = F.substring(field, 2, 1 << 30)
+        quoted = F.regexp_extract(bare, r'^"((?:[^"]++|"")*+)(?:" *+)?$', 1)
+        return F.when(bare.rlike(r'^"(?:[^"]++|"")*+(?:" *+)?$'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(bare)
+
+    return F.transform(found, text)
+
+
+def lost_values(lines: DataFrame, schema: T.StructType, keep: Iterable[str] = ("file_name", "line_no")) -> DataFrame:
+    """Field values of data lines that typed parsing turns into null or leaves out.
+
+    A row has ``position`` (from 1), ``column_name`` (null beyond the last column) and ``value``, the field's text. Whether a field
+    is lost is decided by the same parse that ``parse_lines`` does. Empty fields and ``\\N`` hold no value.
+    """
+    parsed = parse_line(F.col("line"), schema)
+    # Text columns lose nothing; they count as found.
+    found = [F.lit(True) if isinstance(f.dataType, T.StringType) else F.col("_row")[f.name].isNotNull() for f in schema.fields]
+    rows = lines.where(F.col("line_no") > 1).select(*keep, parsed.alias("_row"), raw_fields(F.col("line")).alias("_fields"))
+    rows = rows.select(*keep, F.array(*found).alias("_found"), F.posexplode("_fields").alias("_at", "value"))
+    names = F.array(*[F.lit(f.name) for f in schema.fields])
+    lost = ~F.coalesce(F.get("_found", F.col("_at")), F.lit(False)) & ~F.col("value").isin("", r"\N")
+    return rows.where(lost).select(*keep, (F.col("_at") + 1).alias("position"), F.get(names, F.col("_at")).alias("column_name"), "value")

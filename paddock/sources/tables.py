@@ -89,6 +89,21 @@ def overwrite_table(
     writer.insertInto(name, overwrite=True)
 
 
+def point_partitions(spark: SparkSession, name: str, column: str, values: Sequence[str], folder: str) -> None:
+    """Let partitions of a stored table read ``<folder>/<column>=<value>``; partitions it lacks are added.
+
+    Each partition changes over at once and no file is touched, so a stop part-way leaves every partition whole: some as they were,
+    some new. ``values`` are plain names without characters that a path would encode.
+    """
+    specs = {v: f"PARTITION (`{column}` = '{v}')" for v in values}
+    places = {v: "LOCATION '" + f"{folder}/{column}={v}".replace("'", "\\'") + "'" for v in values}
+    if specs:
+        added = " ".join(f"{specs[v]} {places[v]}" for v in values)
+        spark.sql(f"ALTER TABLE {quote(name)} ADD IF NOT EXISTS {added}")
+    for v in values:
+        spark.sql(f"ALTER TABLE {quote(name)} {specs[v]} SET {places[v]}")
+
+
 def read_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """All rows of a stored table, optionally with the columns put in a given order.
 

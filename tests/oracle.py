@@ -10,7 +10,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("race_rows", "circuit_rows", "csv_drops", "scan_reports", "scan_documents")
+TABLES = (
+    "race_rows", "circuit_rows", "csv_drops", "scan_reports", "scan_documents", "race_deliveries", "circuit_deliveries"
+)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

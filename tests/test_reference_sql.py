@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from paddock.plans.racing import deliveries, deliveries_sql
 from paddock.plans.racing import jobs as racing
 from paddock.plans.racing import reference_sql as racing_sql
 from paddock.plans.scans import jobs as scans
@@ -19,14 +20,14 @@ ORDERED = {"gold_year_summary", "season_summary", "full_refresh", "refresh_after
 
 CASES = [
     (module, name.lower())
-    for module, sql_module in ((racing, racing_sql), (scans, scans_sql))
+    for module, sql_module in ((racing, racing_sql), (scans, scans_sql), (deliveries, deliveries_sql))
     for name in dir(sql_module)
     if name.isupper() and not name.startswith("_") and hasattr(module, name.lower())
 ]
 
 
 def _sql(name):
-    for sql_module in (racing_sql, scans_sql):
+    for sql_module in (racing_sql, scans_sql, deliveries_sql):
         if hasattr(sql_module, name.upper()):
             return getattr(sql_module, name.upper())
     raise KeyError(name)
