@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from paddock.functions.severity import DEFAULT_THRESHOLD
 from paddock.operators import findings
+from paddock.plans.racing.layers import Layers
 from paddock.sources import reports as report_source
 from paddock.sources.delivered import load
+from paddock.sources.tables import overwrite_table
 
 
 # A scan document is identified by its key and path.
@@ -154,6 +156,16 @@ def gate_report_files(spark: SparkSession, path: str, threshold: str | None = DE
     return severity_gate(report_source.parse(report_source.read_report_files(spark, path)), threshold)
 
 
-def sarif_severity_gate(spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD) -> DataFrame:
-    """Files scanned, findings kept and whether the gate fails, over the raw reports."""
-    return severity_gate(parsed_reports(spark, tables_dir), threshold).totals
+def sarif_severity_gate(
+    spark: SparkSession, tables_dir: str, threshold: str | None = DEFAULT_THRESHOLD, schema: str = "golden"
+) -> DataFrame:
+    """Files scanned, findings kept and whether the gate fails, over the raw reports.
+
+    The reports that can't be read and the first kept findings are written to the tables ``gate_unreadable`` and
+    ``gate_first_findings`` of ``schema``, replacing those of the last run.
+    """
+    report = severity_gate(parsed_reports(spark, tables_dir), threshold)
+    root = Layers.in_session(spark).location
+    overwrite_table(report.unreadable, f"{schema}.gate_unreadable", location_root=root)
+    overwrite_table(report.first_findings, f"{schema}.gate_first_findings", location_root=root)
+    return report.totals

@@ -173,10 +173,9 @@ def test_report_files_read_from_a_folder_or_one_file(spark, scratch_dir):
         with open(path, "w", encoding="utf-8") as f:
             f.write(content)
     folder = reports.read_report_files(spark, os.path.join(scratch_dir, "scans"))
-    names = sorted(r.path.split("/scans/")[1] for r in folder.collect())
-    # Spark's listing skips hidden folders.
-    assert "report.json" not in names and "REPORT.SARIF" not in names
-    assert {"a/results.sarif", "b.sarif", "d.sarif"} <= set(names)
+    found = {r.path.split("/scans/")[1]: r.content for r in folder.collect()}
+    # Hidden folders, names that begin with '_' and empty files count.
+    assert found == {k.removeprefix("scans/"): v for k, v in REPORTS.items() if k.endswith(".sarif")}
     single = reports.read_report_files(spark, os.path.join(scratch_dir, "scans", "report.json"))
     assert [r.path.rsplit("/", 1)[1] for r in single.collect()] == ["report.json"]
     totals = jobs.gate_report_files(spark, os.path.join(scratch_dir, "scans", "report.json")).totals
@@ -228,3 +227,25 @@ def test_a_report_path_with_spaces_is_read(spark, scratch_dir):
     gate = jobs.gate_report_files(spark, path)
     assert tuple(gate.totals.first()) == (1, 1, True)
     assert gate.first_findings.first().source.endswith("/my report+1.json")
+
+
+MIXED = '"runs": [7, {"results": [7, "text", null, [1], {"ruleId": "A", "level": "high"}]}, {"results": {"a": 1}}, {}]}'
+
+
+def test_results_of_any_kind_count_whichever_way_a_report_is_read(spark):
+    """Made-up reports: the second repeats a key, so it can't be read as one value."""
+    rows = [("a", "{" + MIXED), ("b", '{"version": 1, "version": 2, ' + MIXED), ("c", '{"runs": [], ' + MIXED)]
+    parsed = reports.parse(spark.createDataFrame(rows, "path string, content string"))
+    assert [tuple(r)[1:] for r in findings.json_summary(parsed).collect()] == [(True, 4, 5)] * 3
+    by_report = {s: [] for s in "abc"}
+    for r in findings.json_flatten(parsed).collect():
+        by_report[r.source].append(tuple(r)[1:])
+    assert by_report["a"] == by_report["b"] == by_report["c"] and by_report["a"][4][2:5] == ("A", "", "HIGH")
+
+
+def test_the_gate_writes_its_lists(spark, scratch_dir):
+    rows = [(1, "x/a.sarif", '{"runs": [{"results": [{"ruleId": "A", "level": "high"}]}]}'), (2, "x/_b.sarif", "{"), (3, "x/c.json", "")]
+    spark.createDataFrame(rows, "report_id long, path string, content string").write.parquet(f"{scratch_dir}/scan_reports.parquet")
+    assert tuple(jobs.sarif_severity_gate(spark, scratch_dir, schema="gate_test").first()) == (2, 1, True)
+    assert [r.source for r in spark.table("gate_test.gate_unreadable").collect()] == ["x/_b.sarif"]
+    assert [(r.rule_id, r.source) for r in spark.table("gate_test.gate_first_findings").collect()] == [("A", "x/a.sarif")]
