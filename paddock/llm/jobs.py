@@ -18,6 +18,7 @@ from paddock.llm import (
     language_id,
     ordinal_quality,
     packing,
+    token_alignment,
     token_counts,
     wavelet_tokens,
 )
@@ -112,3 +113,9 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     rated = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
     model = ordinal_quality.fit(docs.select("doc_id", "text").join(rated, "doc_id"))
     return ordinal_quality.grade(docs, model)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align a byte-level and a piece vocabulary on every document."""
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return token_alignment.align(load(spark, tables_dir, "documents"), *paths).drop("groups")

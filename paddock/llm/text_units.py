@@ -45,14 +45,16 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts) + 1
 
 
-def _segments(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
+def _segments(
+    offsets: np.ndarray, data: np.ndarray, cuts: Callable[[np.ndarray], np.ndarray] = _cuts
+) -> Iterator[np.ndarray]:
     """Unit boundaries, at most about SEGMENT_BYTES at a time; text ends are boundaries too."""
     start, end = int(offsets[0]), int(offsets[-1])
     size = SEGMENT_BYTES
     while start < end:
         stop = min(start + size, end)
         marked = np.zeros(stop - start + 1, bool)
-        marked[_cuts(data[start:stop])] = True
+        marked[cuts(data[start:stop])] = True
         first, last = np.searchsorted(offsets, [start, stop + 1])
         marked[offsets[first:last] - start] = True
         marked[0] = True
@@ -68,11 +70,16 @@ class UnitTable:
     """Remembers what ``code`` returned for each distinct unit.
 
     ``code`` takes a list of units and returns one value array per result field; row ``i``
-    of each belongs to unit ``i``.
+    of each belongs to unit ``i``. ``cuts`` gives the places in UTF-8 data where a unit may begin.
     """
 
-    def __init__(self, code: Callable[[list[str]], tuple[np.ndarray, ...]], limit: int = REMEMBERED_UNITS):
-        self._code, self._limit = code, limit
+    def __init__(
+        self,
+        code: Callable[[list[str]], tuple[np.ndarray, ...]],
+        limit: int = REMEMBERED_UNITS,
+        cuts: Callable[[np.ndarray], np.ndarray] = _cuts,
+    ):
+        self._code, self._limit, self._cuts = code, limit, cuts
         self._forget()
 
     def _forget(self) -> None:
@@ -113,7 +120,7 @@ class UnitTable:
         offsets, data = text_buffers(texts)
         if data is None:
             return
-        for bounds in _segments(offsets, data):
+        for bounds in _segments(offsets, data, self._cuts):
             units = pa.LargeStringArray.from_buffers(
                 len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)
             ).dictionary_encode()
