@@ -111,7 +111,8 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grade every document: 0 is toxic, 1 poor and 2 good, as rated in the labels."""
     docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
     rated = labels.select("doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).otherwise(2).alias("grade"))
-    model = ordinal_quality.fit(docs.select("doc_id", "text").join(rated, "doc_id"))
+    # The drawn ratings are few whatever the size of the tables, so the documents stay where they are.
+    model = ordinal_quality.fit(docs.select("doc_id", "text").join(F.broadcast(ordinal_quality.drawn(rated)), "doc_id"))
     return ordinal_quality.grade(docs, model)
 
 

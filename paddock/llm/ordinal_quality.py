@@ -160,8 +160,15 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, steps: int = 300
     return OrdinalModel(state[: 1 << FEATURE_BITS].astype(np.float32), cuts)
 
 
-def fit(rated: DataFrame, rated_texts: int = RATED_TEXTS, text_col: str = "text", grade_col: str = "grade") -> OrdinalModel:
-    """Fit to a random sample of about ``rated_texts`` rows with a text and a grade (0, 1, ...)."""
+def drawn(ratings: DataFrame, rated_texts: int = RATED_TEXTS, id_col: str = "doc_id") -> DataFrame:
+    """About ``rated_texts`` of the rated ids, each once. A hash of the id chooses them, so every run draws the same ones."""
+    share = min(1.0, rated_texts / max(ratings.count(), 1))
+    place = F.pmod(F.xxhash64(id_col, F.lit(11)), F.lit(1 << 30))
+    return ratings.where(place < int(share * (1 << 30))).dropDuplicates([id_col])
+
+
+def fit(rated: DataFrame, text_col: str = "text", grade_col: str = "grade") -> OrdinalModel:
+    """Fit to all rows with a text and a grade (0, 1, ...). They are held in memory, so ``drawn`` should choose them."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,8 +178,7 @@ def fit(rated: DataFrame, rated_texts: int = RATED_TEXTS, text_col: str = "text"
                 )
 
     known = rated.select(F.col(grade_col).cast("int").alias("grade"), F.col(text_col).alias("text")).dropna()
-    share = min(1.0, rated_texts / max(known.count(), 1))
-    rows = known.where(F.rand(11) < share).mapInArrow(read, "grade int, features array<long>").toArrow()
+    rows = known.mapInArrow(read, "grade int, features array<long>").toArrow()
     if not len(rows):
         return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.zeros(1))
     features = [np.array(f, np.int64) for f in rows["features"].to_pylist()]
