@@ -119,4 +119,4 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align a byte-level and a piece vocabulary on every document."""
     paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    return token_alignment.align(load(spark, tables_dir, "documents"), *paths).drop("groups")
+    return token_alignment.align(load(spark, tables_dir, "documents"), *paths)

@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.rows import ROW, numbered, saved
-from paddock.llm.text_units import _KIND, _SPACE, _SPELLING, UnitTable, slices_by_bytes
+from paddock.llm.text_units import _KIND, _SPACE, UnitTable, slices_by_bytes
 
 #: Longer texts are read in parts of about this many characters.
 PART_CHARS = 1 << 16
 #: Fragments that are joined at a time, a level of the tree.
 BRANCHES = 8
+#: Text of a block; its list of pairs is held in memory with it.
+BLOCK_BYTES = 4 << 20
+#: Memory for distinct units of text, by their own bytes and a fixed part each; their groups and links take about as much again.
+_TABLE_BYTES = 96 << 20
 #: A pair of ids as one number.
 _SHIFT = 32
 
@@ -82,45 +85,56 @@ class Aligner:
         self._a = Tokenizer.from_file(a_path)
         self._a.encode_special_tokens = True  # their strings in a text are ordinary text
         self._b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        letters = {chr(code): byte for byte, code in _SPELLING.items()}
         count = self._a.get_vocab_size(with_added_tokens=True)
-        self._a_bytes = [bytes(letters.get(c, ord(c) & 255) for c in self._a.id_to_token(i) or "") for i in range(count)]
+        self._a_sizes = [len(self._a.id_to_token(i) or "") for i in range(count)]  # spelled with a character for each byte
         piece = lambda i: bytes([int(self._b.id_to_piece(i)[3:5], 16)]) if self._b.is_byte(i) else self._b.id_to_piece(i).replace("▁", " ").encode()
         self._b_bytes = [piece(i) for i in range(self._b.vocab_size())]
-        self.table = UnitTable(self._code, cuts=_unit_starts)
+        self._b_sizes = [len(raw) for raw in self._b_bytes]
+        self._names = [*map(str, range(max(count, len(self._b_bytes))))]
+        self.table = UnitTable(self._code, _TABLE_BYTES, _unit_starts)
         self._groups: list[str] = []
         self._links, self._used = np.empty(1 << 20, np.int64), 0
 
     def _align(self, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """Groups of tokens that cover the same bytes, and the linked pairs."""
-        a_ends = list(accumulate(len(self._a_bytes[i]) for i in a))
-        b_ends = list(accumulate(len(self._b_bytes[i]) for i in b))
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a) and j < len(b):
+        """Groups of tokens that cover the same bytes, and the linked pairs. Both lists cover the same number of bytes."""
+        a_sizes, b_sizes, name = self._a_sizes, self._b_sizes, self._names.__getitem__
+        groups, links, i, j = [], [], 0, 0
+        while i < len(a):
+            a_end, b_end, first_a, first_b = a_sizes[a[i]], b_sizes[b[j]], i, j
             links.append(a[i] << _SHIFT | b[j])
-            ends = a_ends[i] - b_ends[j]
-            i, j = i + (ends <= 0), j + (ends >= 0)
-            if not ends:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
+            while a_end != b_end:
+                if a_end < b_end:
+                    i += 1
+                    a_end += a_sizes[a[i]]
+                else:
+                    j += 1
+                    b_end += b_sizes[b[j]]
+                # A token that ends here isn't linked with the one that begins: the other side's token reaches on.
+                links.append(a[i] << _SHIFT | b[j])
+            i, j = i + 1, j + 1
+            groups.append(",".join(map(name, a[first_a:i])) + "|" + ",".join(map(name, b[first_b:j])))
         return ";".join(groups), links
 
     def _code(self, units: list[str]) -> tuple[np.ndarray, ...]:
         if not self.table._rows:
             self._groups, self._used = [], 0
-        a = [e.ids for i in range(0, len(units), 1000) for e in self._a.encode_batch_fast(units[i : i + 1000], add_special_tokens=False)]
-        # The model adds the space, but not to nothing: that is the space at the end of a text.
-        b = [ids or [self._b.piece_to_id("▁")] for ids in self._b.encode([u[1:] for u in units], num_threads=1)]
-        first, found, counts = len(self._groups), [], []
-        for unit, a_ids, b_ids in zip(units, a, b):
-            raw = unit.encode()
-            same = b"".join([self._a_bytes[i] for i in a_ids]) == raw == b"".join([self._b_bytes[i] for i in b_ids])
-            groups, links = self._align(a_ids, b_ids) if same else ("", [])
-            self._groups.append(groups)
-            found += links
-            counts.append((len(a_ids), len(b_ids), groups.count("|"), len(links), not same))
-        starts = self._keep(np.array(found, np.int64)) + np.cumsum([0] + [c[3] for c in counts])[:-1]
-        return first + np.arange(len(units)), starts, *np.array(counts, np.int64).T
+        first, starts, numbers = len(self._groups), [], []
+        for at in range(0, len(units), 2000):
+            some, found, counts = units[at : at + 2000], [], []
+            a = [e.ids for e in self._a.encode_batch_fast(some, add_special_tokens=False)]
+            # The model adds the space, but not to nothing: that is the space at the end of a text.
+            b = [ids or [self._b.piece_to_id("▁")] for ids in self._b.encode([u[1:] for u in some], num_threads=1)]
+            for unit, a_ids, b_ids in zip(some, a, b):
+                # Only characters outside ASCII can be changed on the way.
+                same = unit.isascii() or b"".join([self._b_bytes[i] for i in b_ids]) == unit.encode()
+                groups, links = self._align(a_ids, b_ids) if same else ("", [])
+                self._groups.append(groups)
+                found += links
+                counts.append((len(a_ids), len(b_ids), groups.count("|"), len(links), not same))
+            counts = np.array(counts, np.int64)
+            starts.append(self._keep(np.array(found, np.int64)) + np.cumsum(counts[:, 3]) - counts[:, 3])
+            numbers.append(counts)
+        return first + np.arange(len(units)), np.concatenate(starts), *np.concatenate(numbers).T
 
     def _keep(self, links: np.ndarray) -> int:
         at, end = self._used, self._used + len(links)
@@ -165,25 +179,25 @@ def _aligner(*paths: str) -> Aligner:
 
 
 _ALIGNED = (
-    f"block long, {ROW} long, n_a long, n_b long, n_groups long, n_links long, groups string, groups_sha256 string, "
+    "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string, "
     "places binary, pairs array<long>, counts array<long>"
 )
 _NAMES = [c.split()[0] for c in _ALIGNED.split(", ")]
 
 
-def _block(block: int, rows: pa.Array, numbers: np.ndarray, groups: list[str], links: np.ndarray) -> pa.RecordBatch:
+def _block(block: int, ids: pa.Array, numbers: np.ndarray, groups: list[str], links: np.ndarray, keep: bool) -> pa.RecordBatch:
     """A block's texts, with their links as places in its list of pairs, and a last row with that list and its counts."""
     pairs, places, counts = np.unique(links, return_inverse=True, return_counts=True)
     ends = np.concatenate([[0], np.cumsum(numbers[3])])
     places = places.astype(np.int32)
     packed = [places[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
-    n = len(rows)
+    n = len(ids)
     columns = [
         pa.array(np.full(n + 1, block)),
-        pa.array(rows.to_pylist() + [None], pa.int64()),
+        pa.array(ids.to_pylist() + [None], pa.int64()),
         *[pa.array(k.tolist() + [None], pa.int64()) for k in numbers[:4]],
-        pa.array(groups + [None], pa.string()),
         pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups] + [None], pa.string()),
+        pa.array([g if keep else None for g in groups] + [None], pa.string()),
         pa.array(packed + [None], pa.binary()),
         pa.array([None] * n + [pairs], pa.list_(pa.int64())),
         pa.array([None] * n + [counts], pa.list_(pa.int64())),
@@ -225,44 +239,47 @@ def _joined_parts(long_texts: DataFrame, paths: tuple[str, str]) -> DataFrame:
     return fragments.select(ROW, F.when(~F.col("broken"), whole).otherwise("").alias("groups"))
 
 
-def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256, groups``.
+def align(
+    docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text", with_groups: bool = False
+) -> DataFrame:
+    """One row per document: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
 
     ``n_a`` and ``n_b`` count tokens, ``n_links`` pairs of tokens whose bytes overlap. A pair of ids counts as often as it is linked in all
     documents; ``count_sum`` adds these counts over a document's links, and ``n_best`` counts the links that are the most frequent
-    one of their B id. ``groups`` are written ``a1,a2|b1;a3|b2,b3``. A null or empty text, and one whose tokens don't give back its
-    bytes, has no tokens. Repeated rows and null ids each keep their row; other columns are ignored.
+    one of their B id. Groups are written ``a1,a2|b1;a3|b2,b3``; ``with_groups`` adds them as ``groups``. A null or empty text, and one
+    whose tokens don't give back its bytes, has no tokens. Repeated rows and null ids each keep their row; other columns are ignored.
     """
     paths = (a_path, b_path)
-    rows = numbered(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.concat(F.lit(" "), text_col).alias("text")))
-    texts = rows.select(ROW, "text").where("length(text) > 1")
-    long_text = F.length("text") > PART_CHARS
+    text = F.when(F.length(text_col) > 0, F.concat(F.lit(" "), text_col)).otherwise("").alias("text")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), text)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for some in slices_by_bytes(batch, 1, 8 << 20):
+            for some in slices_by_bytes(batch, 1, BLOCK_BYTES):
                 numbers, groups, links = _aligner(*paths).read(some.column(1))
                 broken = numbers[4] > 0
                 links = links[~np.repeat(broken, numbers[3])]
                 numbers[:, broken] = 0
-                yield _block(block, some.column(0), numbers, ["" if b else g for g, b in zip(groups, broken.tolist())], links)
+                groups = ["" if b else g for g, b in zip(groups, broken.tolist())]
+                yield _block(block, some.column(0), numbers, groups, links, with_groups)
                 block += 1
 
     def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = -1 - (TaskContext.get().partitionId() << 32)
         for batch in batches:
-            for some in slices_by_bytes(batch, 1, 8 << 20):
+            for some in slices_by_bytes(batch, 1, BLOCK_BYTES):
                 groups = some.column(1).to_pylist()
                 links = [_aligner(*paths).links(g) for g in groups]
                 sides = [[g.replace("|", ";").split(";")[k::2] if g else [] for k in (0, 1)] for g in groups]
                 numbers = [[sum(ids.count(",") + 1 for ids in side) for side in both] + [len(both[0]), len(found)] for both, found in zip(sides, links)]
-                yield _block(block, some.column(0), np.array(numbers, np.int64).reshape(-1, 4).T, groups, np.concatenate(links))
+                yield _block(block, some.column(0), np.array(numbers, np.int64).reshape(-1, 4).T, groups, np.concatenate(links), with_groups)
                 block -= 1
 
-    short = texts.where(~long_text).mapInArrow(read, _ALIGNED)
-    joined = _joined_parts(texts.where(long_text), paths).mapInArrow(reread, _ALIGNED)
-    aligned = saved(short.union(joined), "aligned-texts")
+    long_text = F.length("text") > PART_CHARS
+    long_rows = numbered(rows.where(long_text))
+    joined = _joined_parts(long_rows, paths).join(long_rows.select(ROW, "doc_id"), ROW).select("doc_id", "groups")
+    aligned = saved(rows.where(~long_text).mapInArrow(read, _ALIGNED).union(joined.mapInArrow(reread, _ALIGNED)), "aligned-texts")
 
     asked = aligned.where("pairs is not null").select("block", F.inline(F.arrays_zip("pairs", "counts"))).withColumnRenamed("pairs", "pair")
     counts = saved(asked.groupBy("pair").agg(F.sum("counts").alias("n")), "pair-counts")
@@ -270,18 +287,16 @@ def align(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", tex
     best = counts.groupBy(b_id.alias("b")).agg(F.max("n").alias("most"))
     answers = counts.withColumn("b", b_id).join(best, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
     answers = asked.select(F.col("block").alias("asker"), "pair").join(answers, "pair")
-    sums = f"{ROW} long, n_best long, count_sum long"
+    result = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    result += ", groups string" * with_groups
+    names = [c.split()[0] for c in result.split(", ")]
 
     def add(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("pair")
         n, best = answers["n"].to_numpy(), answers["best"].to_numpy().astype(np.int64)
         places = [np.frombuffer(p, np.int32) for p in texts["places"].to_pylist()]
-        columns = [[int(values[p].sum()) for p in places] for values in (best, n)]
-        return pa.table([texts[ROW].combine_chunks(), *[pa.array(c, pa.int64()) for c in columns]], [ROW, "n_best", "count_sum"])
-
-    linked = aligned.where(f"{ROW} is not null").select("block", ROW, "places").groupBy("block")
-    found = linked.cogroup(answers.groupBy("asker")).applyInArrow(add, sums)
-    numbers = aligned.where(f"{ROW} is not null").select(ROW, "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "groups")
-    result = rows.select(ROW, "doc_id").join(numbers, ROW, "left").join(found, ROW, "left")
-    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")]
-    return result.select("doc_id", *zero, *[F.coalesce(c, F.lit("")).alias(c) for c in ("groups_sha256", "groups")])
+        sums = {name: pa.array([int(values[p].sum()) for p in places], pa.int64()) for name, values in (("n_best", best), ("count_sum", n))}
+        return pa.table([sums[name] if name in sums else texts[name] for name in names], names)
+
+    linked = aligned.where("places is not null").drop("pairs", "counts", *["groups"] * (not with_groups)).groupBy("block")
+    return linked.cogroup(answers.groupBy("asker")).applyInArrow(add, result)

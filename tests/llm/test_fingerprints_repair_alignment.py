@@ -57,6 +57,16 @@ def test_fingerprints_of_a_text_in_chunks_are_the_same(spark, monkeypatch):
     assert rows.select(syncmers.fingerprint(F.col("text"))).first() == whole
 
 
+def test_texts_that_begin_alike_have_their_own_fingerprints(spark):
+    draw = random.Random(7)
+    texts = [(_text(draw, n), _text(draw, m), "é") for n, m in ((100, 50), (2, 3), (1, 40))] + [("", "a b", ""), ("", "", ""), ("ü" * 30, "x", "")]
+    rows = spark.createDataFrame(texts, "a string, b string, c string")
+    both = syncmers.fingerprints(F.col("a"), {"b": F.col("b"), "c": F.col("c")}).alias("both")
+    plain = [syncmers.fingerprint(F.concat("a", end)).alias(f"plain_{end}") for end in ("b", "c")]
+    for r in rows.select(both, *plain).collect():
+        assert r.both.b == r.plain_b and r.both.c == r.plain_c
+
+
 def test_likeness_is_the_share_in_common(spark):
     draw = random.Random(3)
     a, b = _text(draw, 3000), _text(draw, 3000)
@@ -197,7 +207,7 @@ def test_alignment_equals_a_plain_version(spark, monkeypatch, part):
     most = {}
     for (_, b), n in counts.items():
         most[b] = max(most.get(b, 0), n)
-    found = token_alignment.align(docs, *PATHS).collect()
+    found = token_alignment.align(docs, *PATHS, with_groups=True).collect()
     assert len(found) == len(rows)
     for r in found:
         assert (r.n_a, r.n_b, r.n_groups, r.n_links, r.groups) == expected[r.doc_id], r.doc_id
