@@ -4,11 +4,13 @@ Sure patterns (with their checksums and ranges) always count. Wider generators p
 described by its format and by the words before it; gradient-boosted trees learn from labelled examples how likely such a description
 is to be personal data. Those above a threshold set for precision are added.
 
-All of it runs on built-in functions. Patterns never try a run of characters twice, so texts of any length take linear time.
+All of it runs on built-in functions. Patterns never try a run of characters twice, and a text is searched in pieces that no span can
+reach across, so a long text takes no more time for each character than a short one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
@@ -46,22 +48,49 @@ FEATURES = ("context", "brackets", "dashes", "spaces", "dots", "in_word", "line_
 PRECISION = 0.95
 
 
-def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of ``pattern`` with ``start`` and ``end`` in code points and the ``before`` text's last characters."""
-    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-    parts = F.arrays_zip(matches.alias("match"), F.slice(F.split("text", pattern, -1), 1, F.size(matches)).alias("gap"))
+#: A piece of text: some thousand characters and what follows up to a sign that no span has, or to the space between two words.
+PIECE_CHARS = 4000
+_PIECE = rf"""(?s).{{1,{PIECE_CHARS}}}(?:.*?(?:[\n\t,;!?"']|[A-Za-z](?=\x20[A-Za-z0-9])|[0-9](?=\x20[A-Za-z]))|.*)"""
+_SPAN = "array<struct<start:int,kind:int,end:int>>"
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _pieces(text: Column) -> Column:
+    """``array<struct<text, before, at>>``: pieces with the characters before them and their places."""
+    found = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+    zero = F.struct(F.lit(0).alias("end"), F.lit("").alias("last"), F.array().cast("array<struct<text:string,before:string,at:int>>").alias("done"))
+
+    def add(state: Column, piece: Column) -> Column:
+        new = F.struct(piece.alias("text"), state["last"].alias("before"), state["end"].alias("at"))
+        return F.struct(
+            (state["end"] + F.length(piece)).alias("end"), F.right(piece, F.lit(24)).alias("last"), F.concat(state["done"], F.array(new)).alias("done")
+        )
+
+    return F.aggregate(found, zero, add, lambda state: state["done"])
+
+
+def _spans(piece: Column, kind: str, pattern: str) -> Column:
+    """All matches of ``pattern`` with ``start`` and ``end`` in the piece's code points and the last characters ``before`` each."""
+    text = piece["text"]
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.arrays_zip(matches.alias("match"), F.slice(F.split(text, pattern, -1), 1, F.size(matches)).alias("gap"))
     shape = "array<struct<start:int,kind:int,end:int,match:string,before:string>>"
     zero = F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
+        earlier = F.when(state["at"] == 0, F.concat(piece["before"], part["gap"])).otherwise(part["gap"])
         span = F.struct(
             start.alias("start"),
             F.lit(KINDS.index(kind)).alias("kind"),
             end.alias("end"),
             part["match"].alias("match"),
-            F.right(part["gap"], F.lit(24)).alias("before"),
+            F.right(earlier, F.lit(24)).alias("before"),
         )
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
@@ -118,22 +147,32 @@ def _plain(span: Column) -> Column:
 
 
 def _proposed(rows: DataFrame) -> DataFrame:
-    """``rows`` (with a column ``text``) and the ``sure`` spans and ``doubtful`` candidates of each."""
-    text = F.col("text")
-    sure = F.filter(F.concat(*[_spans(text, kind, p) for kind, p in SURE.items()]), _valid)
-    doubtful = F.concat(*[_spans(text, kind, p) for kind, p in DOUBTFUL.items()])
+    """``rows`` (with a column ``text``) and ``pieces``: each with its place, text, ``sure`` spans and ``doubtful`` candidates."""
     described = lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), _description(s).alias("description")
     )
-    return rows.select(
-        "*", F.array_sort(F.transform(sure, _plain)).alias("sure"), F.transform(doubtful, described).alias("doubtful")
-    )
 
+    def search(piece: Column) -> Column:
+        sure = F.filter(F.concat(*[_spans(piece, kind, p) for kind, p in SURE.items()]), _valid)
+        doubtful = F.concat(*[_spans(piece, kind, p) for kind, p in DOUBTFUL.items()])
+        return F.struct(
+            piece["at"].alias("at"),
+            piece["text"].alias("text"),
+            F.array_sort(F.transform(sure, _plain)).alias("sure"),
+            F.transform(doubtful, described).alias("doubtful"),
+        )
 
-def propose(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document, its sure spans and the candidates with their descriptions. A null text has none."""
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return _proposed(rows).drop("text")
+    return rows.select("*", F.transform(_pieces(F.col("text")), search).alias("pieces"))
+
+
+def _in_text(spans: Callable[[Column], Column]) -> Column:
+    """The spans that ``spans`` gives for each piece, with their places in the whole text."""
+
+    def moved(piece: Column) -> Column:
+        place = lambda s: F.struct((s["start"] + piece["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + piece["at"]).alias("end"))
+        return F.transform(spans(piece), place)
+
+    return F.flatten(F.transform("pieces", moved)).cast(_SPAN)
 
 
 @dataclass
@@ -146,7 +185,7 @@ class CandidateModel:
 def fit_candidates(spark: SparkSession, precision: float = PRECISION) -> CandidateModel:
     """Boost trees on the labelled examples, counted by description, and set the threshold that reaches ``precision``."""
     examples = spark.createDataFrame(labelled_examples(), "text string, kind string, label int")
-    each = _proposed(examples).select("kind", "label", F.explode("doubtful").alias("c"))
+    each = _proposed(examples).select("kind", "label", F.explode(F.flatten("pieces.doubtful")).alias("c"))
     each = each.where(F.get(F.array(*map(F.lit, KINDS)), "c.kind") == F.col("kind"))
     counted = each.groupBy(F.col("c.description").alias("description"), F.col("label").cast("double").alias("label"))
     bits = [F.expr(f"cast(description % 4 = {k} AS double)").alias(f"kind_{k}") for k in range(4)]
@@ -179,32 +218,36 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Positions count code points and ends are exclusive. Repeated rows keep their rows; other columns are ignored.
     """
     model = fit_candidates(docs.sparkSession)
-    return propose(docs, id_col, text_col).select("doc_id", "sure", _chosen(model).alias("spans"))
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    chosen = _in_text(lambda piece: _chosen(piece, model))
+    return _proposed(rows).select("doc_id", _in_text(lambda piece: piece["sure"]).alias("sure"), chosen.alias("spans"))
 
 
-def _chosen(model: CandidateModel) -> Column:
-    """The sure spans and the candidates that ``model`` adds, in text order."""
-    added = F.filter("doubtful", lambda c: c["description"].isin(model.accepted) & ~_overlaps(c, F.col("sure")))
-    added = F.array_sort(F.transform(added, _plain))
-    first = F.filter(added, lambda c: ~F.exists(added, lambda o: (o < c) & (o["end"] > c["start"])))
-    return F.array_sort(F.concat("sure", first))
+def _chosen(piece: Column, model: CandidateModel) -> Column:
+    """The sure spans of a piece and the candidates that ``model`` adds, in text order."""
+    added = F.filter(piece["doubtful"], lambda c: c["description"].isin(model.accepted) & ~_overlaps(c, piece["sure"]))
+    first = lambda some: F.filter(some, lambda c: ~F.exists(some, lambda o: (o < c) & (o["end"] > c["start"])))
+    return F.array_sort(F.concat(piece["sure"], _bound(F.array_sort(F.transform(added, _plain)), first)))
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with each span in ``text_col`` replaced by its kind in brackets; null texts and other columns stay."""
     rows = docs.select(F.struct("*").alias("document"), F.coalesce(text_col, F.lit("")).alias("text"))
     model = fit_candidates(docs.sparkSession)
-    spanned = _proposed(rows).select("document", "text", _chosen(model).alias("spans"))
-    text, names = F.col("text"), F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
+    names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS])
 
-    def replace(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        name = F.when(span["start"] >= state["at"], F.get(names, span["kind"])).otherwise("")
-        return F.struct(
-            F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["done"], kept, name).alias("done")
-        )
+    def clean(piece: Column) -> Column:
+        text = piece["text"]
+
+        def replace(state: Column, span: Column) -> Column:
+            kept = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+            name = F.when(span["start"] >= state["at"], F.get(names, span["kind"])).otherwise("")
+            return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.concat(state["done"], kept, name).alias("done"))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+        rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
+        return F.aggregate(_chosen(piece, model), start, replace, rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, replace, rest)).otherwise(F.col("document")[text_col])
-    return spanned.select(*[(clean if c == text_col else F.col("document")[c]).alias(c) for c in docs.columns])
+    cleaned = F.when(F.col("document")[text_col].isNotNull(), F.array_join(F.transform("pieces", clean), ""))
+    columns = [(cleaned if c == text_col else F.col("document")[c]).alias(c) for c in docs.columns]
+    return _proposed(rows).select(*columns)

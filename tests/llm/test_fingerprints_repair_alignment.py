@@ -6,13 +6,14 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm import conversation_repair as repair
-from paddock.llm import syncmers, token_alignment
+from paddock.llm import personal_data, syncmers, token_alignment
 from paddock.llm.token_alignment import Fragment
 
 
@@ -234,3 +235,46 @@ def test_fragments_join_in_any_order():
             at = draw.randrange(len(parts) - 1)
             parts[at : at + 2] = [parts[at].join(parts[at + 1])]
         assert parts[0] == one_by_one and one_by_one.closed().count(";") == len(both) - 1
+
+
+# Personal data -----------------------------------------------------------------------------
+
+
+def plain_spans(text: str) -> list[tuple[int, int, int]]:
+    """Sure spans by Python's own patterns: leftmost, without overlap, those that fail their check dropped."""
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+    found = []
+    for kind, pattern in enumerate(patterns):
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+            fits = (
+                True, all(int(p) <= 255 for p in m[0].split(".")) if kind == 1 else True,
+                12 <= len(digits) <= 19 and sum(d - 9 * (d > 9) for d in doubled) % 10 == 0, 9 <= len(digits) <= 15,
+            )[kind]
+            if fits:
+                found.append((m.start(), kind, m.end()))
+    return sorted(found)
+
+
+def test_sure_spans_of_long_random_texts_equal_plain_patterns(spark):
+    draw = random.Random(9)
+    # Made up for the test: signs that patterns are made of, and numbers that look real.
+    signs = ["a", "b@c.de", "@", ".", "-", " ", " ", ",", "\n", "1", "22", "+1", "(", "é", "10.0.0.7", "4111 1111 1111 1111", "+44 20 7946 0958", " word "]
+    texts = ["".join(draw.choices(signs, k=n)) for n in (5, 50, 500, 3000, 8000)] + ["12.5, " * 3000 + "a@b.cd"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        assert [tuple(s) for s in r.sure] == plain_spans(texts[r.doc_id])
+        assert {tuple(s) for s in r.sure} <= {tuple(s) for s in r.spans}
+    for r in personal_data.redact(docs).where("doc_id = 5").collect():
+        assert r.text == "12.5, " * 3000 + "[email]"
+
+
+def test_a_text_of_many_numbers_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "17.25, 3 of 12\n" * 130_000 + "a@b.cd")], "doc_id long, text string")
+    start = time.monotonic()
+    assert personal_data.redact(docs).first().text.endswith("12\n[email]")
+    assert time.monotonic() - start < 90
