@@ -18,9 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are cut, looked up and assembled at a time; bounds a task's memory.
-SEGMENT_BYTES = 16 << 20
-#: Distinct units a task remembers before it starts afresh.
-REMEMBERED_UNITS = 1_500_000
+SEGMENT_BYTES = 2 << 20
+#: Memory for the distinct units that a task remembers before it starts afresh.
+REMEMBERED_BYTES = 192 << 20
+#: What a remembered unit takes beside its own bytes: its string, its entry and what was returned for it.
+_UNIT_BYTES = 200
 #: Units that are coded at a time.
 UNITS_PER_CALL = 100_000
 
@@ -76,7 +78,7 @@ class UnitTable:
     def __init__(
         self,
         code: Callable[[list[str]], tuple[np.ndarray, ...]],
-        limit: int = REMEMBERED_UNITS,
+        limit: int = REMEMBERED_BYTES,
         cuts: Callable[[np.ndarray], np.ndarray] = _cuts,
     ):
         self._code, self._limit, self._cuts = code, limit, cuts
@@ -84,6 +86,7 @@ class UnitTable:
 
     def _forget(self) -> None:
         self._rows: dict[str, int] = {}
+        self._bytes = 0
         self._fields: list[np.ndarray] | None = None
         self._used = 0
 
@@ -104,9 +107,11 @@ class UnitTable:
         names = units.to_numpy(zero_copy_only=False).tolist()
         known = self._rows
         new = [u for u in names if u not in known]
-        if new and len(known) + len(new) > self._limit and known:
+        size = lambda texts: _UNIT_BYTES * len(texts) + sum(map(len, texts))
+        if new and known and self._bytes + size(new) > self._limit:
             self._forget()
             known, new = self._rows, names
+        self._bytes += size(new)
         for first in range(0, len(new), UNITS_PER_CALL):
             self._add(new[first : first + UNITS_PER_CALL])
         return np.fromiter(map(known.__getitem__, names), np.int64, len(names))
@@ -229,8 +234,9 @@ _coders: dict[str, TokenCoder] = {}
 
 
 def token_coder(tokenizer_path: str) -> TokenCoder:
-    """The coder of this Python worker for ``tokenizer_path``, kept between its tasks."""
+    """The coder of this Python worker for ``tokenizer_path``, kept between its tasks until it takes up another file."""
     if tokenizer_path not in _coders:
+        _coders.clear()
         _coders[tokenizer_path] = TokenCoder(tokenizer_path)
     return _coders[tokenizer_path]
 
