@@ -84,6 +84,15 @@ class UnitTable:
         self._code, self._limit, self._cuts = code, limit, cuts
         self._forget()
 
+    #: The table in use. A worker runs one task at a time and goes on to other stages, whose tables would add up.
+    _current: UnitTable | None = None
+
+    def _take_over(self) -> None:
+        if UnitTable._current is not self:
+            if UnitTable._current:
+                UnitTable._current._forget()
+            UnitTable._current = self
+
     def _forget(self) -> None:
         self._rows: dict[str, int] = {}
         self._bytes = 0
@@ -125,6 +134,7 @@ class UnitTable:
         offsets, data = text_buffers(texts)
         if data is None:
             return
+        self._take_over()
         for bounds in _segments(offsets, data, self._cuts):
             units = pa.LargeStringArray.from_buffers(
                 len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.rows import ROW, numbered, saved
-from paddock.llm.text_units import _KIND, _SPACE, UnitTable, slices_by_bytes
+from paddock.llm.text_units import _CLOSING, _KIND, _LETTER, _SPACE, UnitTable, slices_by_bytes
 
 #: Longer texts are read in parts of about this many characters.
 PART_CHARS = 1 << 16
@@ -68,10 +68,11 @@ def _together(a: str, b: str) -> str:
 
 
 def _unit_starts(data: np.ndarray) -> np.ndarray:
-    """Places of a space after something else: no token of either kind reaches across."""
-    solid = (data[:-1] < 128) & (_KIND[data[:-1]] != _SPACE)
+    """Places of a space after something else, and of closing punctuation after a letter: no token of either kind reaches across."""
+    kind = _KIND[data]
+    solid = (data[:-1] < 128) & (kind[:-1] != _SPACE)
     solid[1:] |= (data[:-2] >= 0xC3) & (data[:-2] < 0xE0)  # two-byte characters from U+00C0 on are no white space
-    return np.flatnonzero(solid & (data[1:] == 32)) + 1
+    return np.flatnonzero((solid & (data[1:] == 32)) | ((kind[:-1] == _LETTER) & (kind[1:] == _CLOSING))) + 1
 
 
 class Aligner:
@@ -115,6 +116,13 @@ class Aligner:
             groups.append(",".join(map(name, a[first_a:i])) + "|" + ",".join(map(name, b[first_b:j])))
         return ";".join(groups), links
 
+    def _pieces(self, units: list[str]) -> list[list[int]]:
+        """The model adds a space to what it reads. Units that have none follow a letter, so they are read after one."""
+        spaced = [unit[0] == " " for unit in units]
+        found = self._b.encode([unit[1:] if own else f"a{unit}" for unit, own in zip(units, spaced)], num_threads=1)
+        # It adds none to nothing, which is left of the space at the end of a text.
+        return [(ids or [self._b.piece_to_id("▁")]) if own else ids[1:] for ids, own in zip(found, spaced)]
+
     def _code(self, units: list[str]) -> tuple[np.ndarray, ...]:
         if not self.table._rows:
             self._groups, self._used = [], 0
@@ -122,8 +130,7 @@ class Aligner:
         for at in range(0, len(units), 2000):
             some, found, counts = units[at : at + 2000], [], []
             a = [e.ids for e in self._a.encode_batch_fast(some, add_special_tokens=False)]
-            # The model adds the space, but not to nothing: that is the space at the end of a text.
-            b = [ids or [self._b.piece_to_id("▁")] for ids in self._b.encode([u[1:] for u in some], num_threads=1)]
+            b = self._pieces(some)
             for unit, a_ids, b_ids in zip(some, a, b):
                 # Only characters outside ASCII can be changed on the way.
                 same = unit.isascii() or b"".join([self._b_bytes[i] for i in b_ids]) == unit.encode()
