@@ -4,7 +4,7 @@
     python -m paddock refresh TABLES_DIR [--as-of YYYY-MM-DD] [--retries N]
     python -m paddock gate PATH [THRESHOLD]
 
-``job`` runs one job of ``paddock.plans.racing.jobs`` or ``paddock.plans.scans.jobs`` over
+``job`` runs one job of ``paddock.plans.racing`` (``jobs`` and ``deliveries``) or ``paddock.plans.scans.jobs`` over
 the delivered tables in TABLES_DIR and shows its first rows. ``refresh`` rebuilds the
 four racing tables from TABLES_DIR/csv_drops.parquet. ``gate`` reads one report file or
 every *.sarif file below a folder and exits with status 3 when the gate fails.
@@ -18,8 +18,8 @@ import sys
 
 from pyspark import StorageLevel
 
+from paddock.plans.racing import deliveries, layers
 from paddock.plans.racing import jobs as racing
-from paddock.plans.racing import layers
 from paddock.plans.scans import jobs as scans
 from paddock.session import build_session
 from paddock.sources import reports
@@ -28,7 +28,7 @@ GATE_FAILED = 3
 
 
 def _job(name: str):
-    for module in (racing, scans):
+    for module in (racing, deliveries, scans):
         fn = getattr(module, name, None)
         if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
             return fn
