@@ -75,7 +75,7 @@ def test_likeness_is_the_share_in_common(spark):
     pairs = [(a, a), (a, a[:half] + b[half:]), (a, "new start " + a), (a, b), ("", None), ("", a), ("tiny", "tiny"), ("tiny", "tinu")]
     rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string")
     prints = rows.select("i", syncmers.fingerprint(F.col("a")).alias("a"), syncmers.fingerprint(F.col("b")).alias("b"))
-    found = prints.select(syncmers.likeness(F.col("a"), F.col("b")), syncmers.same_until(F.col("a"), F.col("b"))).collect()
+    found = prints.select(syncmers.likeness(F.col("a.hash"), F.col("b.hash")), syncmers.same_until(F.col("a"), F.col("b"))).collect()
     likeness = [r[0] for r in found]
     assert likeness[0] == likeness[4] == likeness[6] == 1 and likeness[5] == likeness[7] == 0
     assert abs(likeness[1] - 0.5) < 0.2 and likeness[2] > 0.9 and likeness[3] < 0.1
