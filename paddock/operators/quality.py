@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from paddock.functions.paths import last_segment
 from paddock.operators.cleanse import cleanse
-from paddock.sources.csv import parse_lines
+from paddock.sources.csv import parse_line, parse_lines
 
 NO_KEY, NO_CIRCUIT, SEASON = "no_key", "no_circuit", "season"
 
@@ -124,25 +124,27 @@ def delivery_summary(
 
     Only the leading fields needed (the key, and the season for races) are parsed. A
     file whose season range reaches back before the seasons of the files delivered
-    before it holds late rows; a resent file repeats another file's range and counts.
+    before it holds late rows; a resent file repeats another file's range and counts. A file
+    with nothing but its header has a row too.
     """
 
-    def prefix(schema: T.StructType, last: str) -> T.StructType:
-        return T.StructType(schema.fields[: schema.fieldNames().index(last) + 1])
+    data = F.col("line_no") > 1
 
-    circuits = parse_lines(circuit_lines, prefix(circuits_schema, circuit_key), keep=("file_name",)).select(
-        "file_name", F.lit("circuits").alias("kind"), F.col(circuit_key).alias("_key"),
-        F.lit(None).cast("int").alias("_season"),
-    )
-    races = parse_lines(race_lines, prefix(races_schema, season), keep=("file_name",)).select(
-        "file_name", F.lit("races").alias("kind"), F.col(race_key).alias("_key"), F.col(season).alias("_season"),
-    )
+    def typed(lines: DataFrame, kind: str, schema: T.StructType, key: str, last: str) -> DataFrame:
+        leading = T.StructType(schema.fields[: schema.fieldNames().index(last) + 1])
+        row = F.when(data, parse_line(F.col("line"), leading)).alias("_row")
+        found = F.col("_row")[season] if last == season else F.lit(None).cast("int")
+        lines = lines.select("file_name", data.alias("_data"), row)
+        return lines.select("file_name", F.lit(kind).alias("kind"), "_data", F.col("_row")[key].alias("_key"), found.alias("_season"))
+
+    circuits = typed(circuit_lines, "circuits", circuits_schema, circuit_key, circuit_key)
+    races = typed(race_lines, "races", races_schema, race_key, season)
     return (
         circuits.unionByName(races)
         .groupBy("file_name", "kind")
         .agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count(F.when(F.col("_key").isNull(), F.lit(1))).alias("null_keys"),
+            F.count(F.when(F.col("_data"), F.lit(1))).alias("data_lines"),
+            F.count(F.when(F.col("_data") & F.col("_key").isNull(), F.lit(1))).alias("null_keys"),
             F.min("_season").alias("first_season"),
             F.max("_season").alias("last_season"),
         )

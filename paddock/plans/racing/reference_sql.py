@@ -335,8 +335,10 @@ typed AS (
          {_INT.format(x=_field(2))} AS season
   FROM lines
 )
-SELECT file_name, kind, count(*) AS data_lines, count(*) FILTER (WHERE k IS NULL) AS null_keys,
-       min(CASE WHEN kind = 'races' THEN season END) AS first_season,
-       max(CASE WHEN kind = 'races' THEN season END) AS last_season
-FROM typed WHERE kind IS NOT NULL GROUP BY file_name, kind
+SELECT f.file_name, CASE WHEN regexp_matches(f.file_name, '(^|/)circuits[^/]*$') THEN 'circuits' ELSE 'races' END AS kind,
+       count(t.file_name) AS data_lines, count(*) FILTER (WHERE t.file_name IS NOT NULL AND k IS NULL) AS null_keys,
+       min(CASE WHEN t.kind = 'races' THEN season END) AS first_season,
+       max(CASE WHEN t.kind = 'races' THEN season END) AS last_season
+FROM (SELECT DISTINCT file_name FROM csv_drops) f LEFT JOIN typed t ON f.file_name = t.file_name
+WHERE regexp_matches(f.file_name, '(^|/)(circuits|races)[^/]*$') GROUP BY f.file_name
 """

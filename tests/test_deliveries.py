@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from paddock.operators import versions
+from paddock.operators import quality, versions
 from paddock.plans.racing import deliveries, layers as medallion
 from paddock.schemas import CIRCUITS_CSV, RACES_CSV
 from paddock.session import fresh_path
@@ -212,3 +212,10 @@ def test_season_figures_equal_a_rebuild_after_every_batch(spark, arriving):
         figures.take_races(spark, f"{run}/landing/races", races.schema, f"{run}/checkpoint-r")
         rebuilt = medallion.gold(deliveries.current_silver(races, circuits))
         assert sorted(map(str, figures.read(spark).collect())) == sorted(map(str, rebuilt.collect()))
+
+
+def test_a_file_with_only_its_header_is_in_the_summary(spark):
+    lines = [("in/races_1.csv", 1, "raceId,year"), ("in/races_2.csv", 1, "raceId,year"), ("in/races_2.csv", 2, "7,1999"), ("in/races_2.csv", 3, "x,2001")]
+    races = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = quality.delivery_summary(races.limit(0), races, CIRCUITS_CSV, RACES_CSV)
+    assert sorted(map(tuple, found.collect())) == [("in/races_1.csv", "races", 0, 0, None, None), ("in/races_2.csv", "races", 2, 1, 1999, 2001)]
