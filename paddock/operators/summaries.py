@@ -6,7 +6,7 @@ the shuffle, so a busy season or circuit sends one partial row per task, not its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -79,3 +79,19 @@ def season_summary(silver: DataFrame, races: str | None = None) -> DataFrame:
 def races_per_circuit(silver: DataFrame) -> DataFrame:
     """Races with a known race key per (country, circuit reference); null is its own group."""
     return silver.groupBy("country", "circuit_ref").agg(F.count("race_id").alias("num_races_1978"))
+
+
+def season_runs(races: DataFrame, key: str = "circuitId", season: str = "year", race: str = "raceId") -> DataFrame:
+    """Each key's unbroken runs of seasons: ``first_year, last_year``, distinct ``races``, and ``years_absent`` before it.
+
+    Rows without key or season are left out. Windows run over distinct seasons, so a busy key has no more rows there than others.
+    """
+    known = races.where(F.col(key).isNotNull() & F.col(season).isNotNull())
+    seasons = known.select(key, season).distinct()
+    # Seasons of one run are as far from each other as their places in the key's list.
+    place = F.row_number().over(Window.partitionBy(key).orderBy(season))
+    seasons = seasons.withColumn("_run", F.col(season) - place)
+    counts = known.select(key, season, race).distinct().join(seasons, [key, season]).groupBy(key, "_run")
+    runs = counts.agg(F.min(season).alias("first_year"), F.max(season).alias("last_year"), F.countDistinct(race).alias("races"))
+    before = F.lag("last_year").over(Window.partitionBy(key).orderBy("first_year"))
+    return runs.withColumn("years_absent", F.col("first_year") - before - 1).drop("_run")

@@ -218,6 +218,11 @@ def group_string_max(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     return summaries.greatest_labels(silver_rows(spark, tables_dir, as_of))
 
 
+def calendar_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each circuit's unbroken runs of seasons on the calendar, and how long it was absent before."""
+    return summaries.season_runs(race_rows(spark, tables_dir))
+
+
 # Ordering ------------------------------------------------------------------------------
 
 

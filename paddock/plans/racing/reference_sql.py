@@ -342,3 +342,13 @@ SELECT f.file_name, CASE WHEN regexp_matches(f.file_name, '(^|/)circuits[^/]*$')
 FROM (SELECT DISTINCT file_name FROM csv_drops) f LEFT JOIN typed t ON f.file_name = t.file_name
 WHERE regexp_matches(f.file_name, '(^|/)(circuits|races)[^/]*$') GROUP BY f.file_name
 """
+
+CALENDAR_SPELLS = """
+WITH seasons AS (SELECT DISTINCT circuitId, year FROM race_rows WHERE circuitId IS NOT NULL AND year IS NOT NULL),
+placed AS (SELECT *, year - row_number() OVER (PARTITION BY circuitId ORDER BY year) AS run FROM seasons),
+runs AS (SELECT circuitId, run, min(year) AS first_year, max(year) AS last_year FROM placed GROUP BY circuitId, run)
+SELECT circuitId, first_year, last_year,
+       (SELECT count(DISTINCT raceId) FROM race_rows r WHERE r.circuitId = runs.circuitId AND r.year BETWEEN first_year AND last_year) AS races,
+       first_year - lag(last_year) OVER (PARTITION BY circuitId ORDER BY first_year) - 1 AS years_absent
+FROM runs
+"""
