@@ -1,10 +1,11 @@
 """Groups of texts whose sets of word shingles are similar, by prefix filtering.
 
 Two sets can only reach the threshold if they share one of their first shingles in a common order. The order is
-rare first: shingles are ranked by their frequency in the corpus, held in a table of fixed size, so that
-passages which many documents share hardly ever make candidates. Candidates pass length, positional and suffix filters
-and are compared once. Part of the suffix filter runs inside the joins: each set has a bitmap in which every shingle turns
-one bit over, and two bitmaps differ in no more bits than their sets in shingles.
+rare first, so that passages which many documents share hardly ever make candidates. Not every shingle has to be counted
+for that: those with a low hash are, exactly, and come first, and they are just enough to fill the prefixes. The few others
+that a short text may need follow by hash. Candidates pass length, positional and suffix filters and are compared once. Part
+of the suffix filter runs inside the joins: each set has a bitmap in which every shingle turns one bit over, and two bitmaps
+differ in no more bits than their sets in shingles.
 
 A large group of near copies would give a pair for each two members. Since groups are what is asked for, members
 of a shingle's list are first compared with one of them, another one for each shingle, and then with the one that
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.components import connected_components
@@ -28,56 +29,29 @@ from paddock.llm.rows import ROW, numbered, saved
 from paddock.llm.shingles import SLICE_BYTES, mix, shingle_sets
 from paddock.llm.text_units import slices_by_bytes
 
-#: The frequency table has 2 ** 22 cells; the map of wanted rows has 2 ** 23 bits.
-CELL_BITS, WANTED_BITS = 22, 23
-_BLOCK = 1 << 14
+#: The map of wanted rows has 2 ** 23 bits.
+WANTED_BITS = 23
+#: Counted shingles for each one in a prefix. More of them give rarer prefixes and take more room in shuffles.
+COUNTED_PER_PREFIX = 1.25
 #: 64-bit words of a set's bitmap. More words tell larger sets apart before their texts are compared.
 BITMAP_WORDS = 8
 
 
-def _frequency_classes(texts: DataFrame, words: int) -> np.ndarray:
-    """Class of each cell of shingles by the documents they occur in, on a logarithmic scale."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELL_BITS, np.int32)
-        for batch in batches:
-            for part in slices_by_bytes(batch, 1, SLICE_BYTES):
-                sets = [*shingle_sets(part.column(1), words)]
-                found = (np.concatenate(sets) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-                cells += np.bincount(found, minlength=len(cells)).astype(np.int32)
-        blocks = cells.reshape(-1, _BLOCK)
-        yield pa.RecordBatch.from_pydict(
-            {"block": np.arange(len(blocks), dtype=np.int32), "counts": [pa.compress(b, "zstd", asbytes=True) for b in blocks]}
-        )
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(_BLOCK, np.int64)
-        for counts in group["counts"]:
-            total += np.frombuffer(pa.decompress(counts, 4 * _BLOCK, "zstd"), np.int32)
-        classes = np.minimum(4 * np.log2(total + 1), 255).astype(np.uint8)
-        return pd.DataFrame({"block": group["block"].iloc[:1], "classes": [classes.tobytes()]})
-
-    blocks = texts.mapInArrow(count, "block int, counts binary").groupBy("block")
-    found = blocks.applyInPandas(add, "block int, classes binary").collect()
-    classes = np.zeros((1 << CELL_BITS) // _BLOCK * _BLOCK, np.uint8).reshape(-1, _BLOCK)
-    for row in found:
-        classes[row.block] = np.frombuffer(row.classes, np.uint8)
-    return classes.ravel()
-
-
 def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: size, hashes and bitmap of its set, and the set's prefix in the common order."""
-    classes = _frequency_classes(texts, words)
+    """Per document: size, hashes and bitmap of its set, and in ``low`` the lowest hashes of its shingles, which hold its prefix.
+
+    The first ``counted`` of them are below a limit that is the same for all documents.
+    """
+    limit = np.uint64(min(int(COUNTED_PER_PREFIX * (100 - percent) / 100 * 2**64), 2**64 - 1))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_bytes(batch, 1, SLICE_BYTES):
-                sizes, first, second, bitmaps, prefixes = [], [], [], [], []
+                sizes, first, second, bitmaps, counted, low = [], [], [], [], [], []
                 for s in shingle_sets(part.column(1), words):
-                    rank = classes[(s >> np.uint64(64 - CELL_BITS)).astype(np.int64)].astype(np.uint64)
-                    order = np.sort(rank << np.uint64(56) | s >> np.uint64(8))
                     n = len(s)
-                    prefixes.append(order[: n - -(-percent * n // 100) + 1].view(np.int64))
+                    counted.append(int(np.searchsorted(s, limit)))
+                    low.append(s[: max(counted[-1], n - -(-percent * n // 100) + 1)].view(np.int64))
                     sizes.append(n)
                     first.append(s.sum(dtype=np.uint64))
                     second.append(mix(s).sum(dtype=np.uint64))
@@ -90,12 +64,29 @@ def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
                         pa.array(np.array(first, np.uint64).view(np.int64)),
                         pa.array(np.array(second, np.uint64).view(np.int64)),
                         pa.array(bitmaps, pa.list_(pa.int64())),
-                        pa.array(prefixes, pa.list_(pa.int64())),
+                        pa.array(counted, pa.int64()),
+                        pa.array(low, pa.list_(pa.int64())),
                     ],
-                    [ROW, "size", "set_a", "set_b", "bitmap", "prefix"],
+                    [ROW, "size", "set_a", "set_b", "bitmap", "counted", "low"],
                 )
 
-    return texts.mapInArrow(profile, f"{ROW} long, size long, set_a long, set_b long, bitmap array<long>, prefix array<long>")
+    schema = f"{ROW} long, size long, set_a long, set_b long, bitmap array<long>, counted long, low array<long>"
+    return texts.mapInArrow(profile, schema)
+
+
+def _shared_prefixes(profiles: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``node, size, shingle, place``: the shingles in the prefixes of ``nodes`` that other nodes have too.
+
+    Only counted shingles with company have to find their places: those that a node has alone stand before them.
+    """
+    low = profiles.join(nodes.select(F.col("node").alias(ROW)), ROW, "left_semi").select(F.col(ROW).alias("node"), "counted", "low")
+    low = saved(low, "low-shingles").select("node", "counted", F.posexplode("low").alias("at", "shingle"))
+    low = low.select("node", "shingle", F.when(F.col("at") >= F.col("counted"), F.col("at")).alias("after"))
+    shared = low.join(low.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    shared = shared.join(profiles.select(F.col(ROW).alias("node"), "size", "counted"), "node")
+    last_first = Window.partitionBy("node", F.isnull("after")).orderBy(F.desc("n"), F.desc("shingle"))
+    place = F.coalesce("after", F.col("counted") - F.row_number().over(last_first)).alias("place")
+    return shared.select("node", "size", "shingle", place).where(f"100 * (size - place) >= {percent} * size")
 
 
 def _possible(percent: int) -> str:
@@ -175,9 +166,7 @@ def similar_groups(
     # Equal sets are one node, named by its first row.
     same = ["size", "set_a", "set_b"]
     nodes = saved(profiles.where("size > 0").groupBy(*same).agg(F.min(ROW).alias("node")), "distinct-sets")
-    prefixes = profiles.join(nodes.select(F.col("node").alias(ROW)), ROW, "left_semi")
-    prefixes = saved(prefixes.select(F.col(ROW).alias("node"), "size", "prefix"), "prefixes")
-    lists = prefixes.select("node", "size", F.posexplode("prefix").alias("place", "shingle"))
+    lists = saved(_shared_prefixes(profiles, nodes, percent), "prefixes")
     # The node of each list that others meet first: another one for each shingle, found by a plain minimum.
     turned = F.xxhash64("shingle")
     hubs = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turned)).alias("least"))

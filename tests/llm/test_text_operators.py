@@ -208,6 +208,35 @@ def test_a_failing_host_loses_only_documents_that_break_the_rule(spark):
     assert noisy and kept == set(range(90, 200))
 
 
+@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
+def test_similar_groups_equal_those_of_all_pairs(spark, words, percent):
+    # Made-up texts: a few originals with more and more words changed, copies of copies, common passages and short texts.
+    rng = np.random.default_rng(words)
+    passage, texts = _prose(9, 40), [_prose(100 + i, int(n)) for i, n in enumerate(rng.integers(1, 120, 40))]
+    vocabulary = [f"w{i}" for i in range(400)]
+    texts += [" ".join(rng.choice(vocabulary, int(n))) for n in rng.integers(1, 300, 40)]
+    for _ in range(160):
+        changed = texts[rng.integers(len(texts))].split()
+        for at in rng.integers(0, len(changed), rng.integers(0, 4)):
+            changed[at] = str(rng.choice(vocabulary))
+        texts.append(" ".join(changed) + (f" {passage}" if rng.random() < 0.1 else ""))
+
+    def shingles(text):
+        parts = text.lower().split()
+        return {tuple(parts[i : i + words]) for i in range(max(len(parts) - words + 1, 1))}
+
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    path = fresh_path(spark, "test-near-copies")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    found = jaccard_join.similar_groups(spark.read.parquet(path), words=words, percent=percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert 1 < len(set(group)) < len(texts)
+
+
 def test_similar_groups_follow_links(spark, docs, empty):
     found = {r.doc_id: r for r in jaccard_join.similar_groups(docs, words=3, percent=90).where("doc_id is not null").collect()}
     groups = {i: found[i].component_id for i in range(len(TEXTS))}
