@@ -14,6 +14,8 @@ from paddock.llm.rows import saved
 
 #: Share of a host's documents that may fail a rule, after shrinking.
 HOST_LIMIT = 0.5
+#: Bounds of the prior's weight, in documents.
+LEAST_WEIGHT, MOST_WEIGHT = 2.0, 1e4
 #: Rules by which hosts are judged. On a failing host, a document that breaks the rule itself goes.
 RULES = {
     "few_words": "n_words < 50",
@@ -86,19 +88,31 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hos
 def host_verdicts(measured: DataFrame, host_limit: float = HOST_LIMIT) -> DataFrame:
     """One row per host: its documents, and for each rule the shrunk failure rate and whether it is too high.
 
-    The prior has the mean and spread of the hosts' rates (method of moments). Hosts without a name are judged as one.
+    The prior has the failure rate of all documents as its mean. Its weight follows from how far the hosts' rates lie apart
+    beyond what chance makes of so few documents each (method of moments, hosts weighted by size); if they don't, or if no
+    host has a second document to tell by, hosts are drawn almost wholly to the mean. Hosts without a name are judged as one.
     """
     fails = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()]
     hosts = measured.groupBy("host").agg(F.count("*").alias("host_docs"), *fails)
-    rates = [(name, F.col(name) / F.col("host_docs")) for name in RULES]
+    size = F.col("host_docs").cast("double")
     seen = hosts.agg(
-        *[F.avg(rate).alias(f"{name}_mean") for name, rate in rates],
-        *[F.var_pop(rate).alias(f"{name}_spread") for name, rate in rates],
+        F.count("*").alias("hosts"),
+        F.sum(size).alias("docs"),
+        F.sum(size * size).alias("squares"),
+        *[F.sum(name).alias(name) for name in RULES],
+        *[F.sum(F.col(name) * F.col(name) / size).alias(f"{name}_squares") for name in RULES],
     ).first()
+    docs = seen["docs"] or 1.0
+    by_chance = seen["hosts"] - 1
+    room = docs - (seen["squares"] or 0.0) / docs - by_chance
     columns = []
     for name in RULES:
-        mean, spread = seen[f"{name}_mean"] or 0.0, seen[f"{name}_spread"] or 0.0
-        weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e4) if spread else 1e4
+        mean = (seen[name] or 0) / docs
+        alike = 0.0
+        if 0 < mean < 1 and room > 1e-9 * docs:
+            spread = (seen[f"{name}_squares"] - docs * mean * mean) / (mean * (1 - mean))
+            alike = (spread - by_chance) / room
+        weight = min(max(1 / alike - 1, LEAST_WEIGHT), MOST_WEIGHT) if alike > 0 else MOST_WEIGHT
         rate = (F.col(name) + F.lit(mean * weight)) / (F.col("host_docs") + F.lit(weight))
         columns += [rate.alias(f"{name}_rate"), (rate > host_limit).alias(f"{name}_high")]
     return hosts.select("host", "host_docs", *columns)

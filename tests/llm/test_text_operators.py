@@ -208,6 +208,25 @@ def test_a_failing_host_loses_only_documents_that_break_the_rule(spark):
     assert noisy and kept == set(range(90, 200))
 
 
+@pytest.mark.parametrize(
+    "hosts, failing",
+    [
+        ([(1, 1)] * 30 + [(1, 0)] * 70, set()),
+        ([(50, 45)] + [(50, 2)] * 19 + [(1, 1)] * 20 + [(1, 0)] * 180, {0}),
+        ([(40, 30)], {0}),
+        ([(40, 0), (3, 0)], set()),
+        ([(5, 5), (1, 1)], {0, 1}),
+    ],
+)
+def test_one_bad_page_condemns_no_host(spark, hosts, failing):
+    # Each host is given by its documents and how many of them have too few words.
+    rows = spark.createDataFrame([(h, n, bad) for h, (n, bad) in enumerate(hosts)], "host long, n long, bad long")
+    pages = rows.selectExpr("host", "bad", "explode(sequence(1, n)) AS page")
+    counts = [f"0 AS {name}" for name in ("n_repeat_words", "n_symbols", "n_dup_lines", "n_lines", "word_chars")]
+    verdicts = host_rules.host_verdicts(pages.selectExpr("host", "if(page <= bad, 40, 90) AS n_words", *counts)).collect()
+    assert {r.host for r in verdicts if r.few_words_high} == failing and len(verdicts) == len(hosts)
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_similar_groups_equal_those_of_all_pairs(spark, words, percent):
     # Made-up texts: a few originals with more and more words changed, copies of copies, common passages and short texts.
