@@ -16,6 +16,7 @@ join documents that share a prefix shingle and are still apart, and those are al
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,6 +90,18 @@ def _shared_prefixes(profiles: DataFrame, nodes: DataFrame, percent: int) -> Dat
     return shared.select("node", "size", "shingle", place).where(f"100 * (size - place) >= {percent} * size")
 
 
+def _by_size(lists: DataFrame, percent: int) -> DataFrame:
+    """``lists`` with each shingle's list parted by the sizes of sets: the length filter, before anything is compared.
+
+    Sizes fall into classes, each as wide as two similar sets can lie apart at most. Every row is in the part of its own class
+    and in that of the next, so that sets of neighbouring classes meet. Parts are named by hashes in place of the shingle.
+    """
+    width = 1.001 * math.log(100 / percent) + 1e-6  # a little wider, since logarithms are rounded
+    own = F.floor(F.log("size") / width)
+    parts = lists.select("node", "size", "place", "shingle", F.explode(F.array(own, own + 1)).alias("part"))
+    return parts.select("node", "size", "place", F.xxhash64("shingle", "part").alias("shingle"))
+
+
 def _possible(percent: int) -> str:
     """Length, positional and bitmap filter: sets of ``size`` and ``size_b`` whose shared shingle stands at ``place`` and
     ``place_b`` share at most the shingles from there on, and those before it in the shorter prefix. They differ in at least
@@ -166,7 +179,7 @@ def similar_groups(
     # Equal sets are one node, named by its first row.
     same = ["size", "set_a", "set_b"]
     nodes = saved(profiles.where("size > 0").groupBy(*same).agg(F.min(ROW).alias("node")), "distinct-sets")
-    lists = saved(_shared_prefixes(profiles, nodes, percent), "prefixes")
+    lists = _by_size(saved(_shared_prefixes(profiles, nodes, percent), "prefixes"), percent)
     # The node of each list that others meet first: another one for each shingle, found by a plain minimum.
     turned = F.xxhash64("shingle")
     hubs = lists.groupBy("shingle").agg(F.count("*").alias("n"), F.min(F.col("node").bitwiseXOR(turned)).alias("least"))
