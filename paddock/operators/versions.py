@@ -19,10 +19,14 @@ def latest_versions(rows: DataFrame, key: str) -> DataFrame:
 
     This is an aggregation, not a window: each task keeps one row a key before the shuffle, so a key with very many versions
     costs no task more than others. Rows without a key are grouped by their own delivery number, which spreads them.
+
+    Tasks sort their rows for that, and a file can be one piece to a scan. So the rows are first dealt into partitions of even size,
+    which bounds a task's memory however large the files are.
     """
     own = F.when(F.col(key).isNull(), F.col(NUMBER))
     latest = F.max_by(F.struct(*rows.columns), F.struct(DAY, NUMBER)).alias("_latest")
-    return rows.groupBy(F.col(key).alias("_key"), own.alias("_own")).agg(latest).select("_latest.*")
+    even = rows.hint("rebalance", NUMBER)
+    return even.groupBy(F.col(key).alias("_key"), own.alias("_own")).agg(latest).select("_latest.*")
 
 
 def _day_versions(rows: DataFrame, key: str) -> DataFrame:

@@ -51,6 +51,11 @@ def test_latest_versions_are_found_without_a_window(spark):
     assert "Window" not in plan and "Join" not in plan
 
 
+def test_rows_of_one_large_file_are_dealt_out_before_they_are_sorted(spark):
+    plan = versions.latest_versions(spark.createDataFrame([], RACES), "raceId")._jdf.queryExecution().sparkPlan().toString()
+    assert "REBALANCE_PARTITIONS" in plan.rpartition("Aggregate")[2]
+
+
 def test_a_race_corrected_out_of_silver_leaves_it(spark):
     races = [race(1, 0, 1), race(2, 1, 1, year=1950), race(3, 0, 2), race(4, 1, 2, circuit=None), race(5, 0, 3)]
     found = deliveries.current_silver(
