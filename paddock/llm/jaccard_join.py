@@ -115,22 +115,19 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (row numbers ``a, b``) whose sets reach the threshold."""
-    cell = F.pmod(F.xxhash64("row"), F.lit(1 << WANTED_BITS))
+    cell = lambda row: F.pmod(F.xxhash64(row), F.lit(1 << WANTED_BITS))
     rows = pairs.select(F.col("a").alias("row")).union(pairs.select(F.col("b").alias("row")))
-    bits = rows.select(cell.alias("cell")).groupBy(F.shiftright("cell", 5).cast("int").alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(cell & 31 AS int))")).alias("bits")
+    bits = rows.select(cell("row").alias("cell")).groupBy(F.shiftright("cell", 6).cast("int").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 AS int))")).alias("bits")
     )
-    wanted = np.zeros(1 << (WANTED_BITS - 5), np.int64)
+    wanted = np.zeros(1 << (WANTED_BITS - 6), np.int64)
     for r in bits.collect():
         wanted[r.word] = r.bits
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch.column(2).to_numpy()
-            yield batch.filter(pa.array((wanted[cells >> 5] >> (cells & 31) & 1).astype(bool))).select([0, 1])
-
-    keyed = texts.select(F.col(ROW).alias("row"), "text", F.pmod(F.xxhash64(ROW), F.lit(1 << WANTED_BITS)).alias("cell"))
-    some = keyed.mapInArrow(pick, "row long, text string")
+    # One row with the whole map goes to all tasks, and texts that no pair needs are left out where they are read.
+    wanted = texts.sparkSession.createDataFrame(pa.table({"wanted": pa.array([wanted], pa.list_(pa.int64()))}))
+    keyed = texts.select(F.col(ROW).alias("row"), "text", cell(ROW).alias("cell"))
+    asked = F.expr("shiftright(wanted[cast(shiftright(cell, 6) AS int)], cast(cell & 63 AS int)) & 1L = 1L")
+    some = keyed.join(F.broadcast(wanted), asked).select("row", "text")
     side = lambda name: some.select(F.col("row").alias(name), F.col("text").alias(f"text_{name}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,6 +23,7 @@ from paddock.llm import (
     wavelet_tokens,
 )
 from paddock.llm import personal_data as pii
+from paddock.llm.rows import ROW, numbered_in_files
 from paddock.session import fresh_path
 from paddock.sources.delivered import load
 
@@ -51,7 +52,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share at least 90 % of their three-word shingles."""
-    found = jaccard_join.similar_groups(load(spark, tables_dir, "documents"), words=3, percent=90)
+    found = jaccard_join.similar_groups(numbered_in_files(load(spark, tables_dir, "documents")), words=3, percent=90, row_col=ROW)
     return found.select("doc_id", "n_shingles", "component_id")
 
 

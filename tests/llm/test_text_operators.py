@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from paddock.llm import duckdb_bpe, exact_dedup, host_rules, jaccard_join, language_id, ordinal_quality, packing
-from paddock.llm import personal_data, token_counts, wavelet_tokens
+from paddock.llm import personal_data, rows, token_counts, wavelet_tokens
 from paddock.llm.components import connected_components
 from paddock.session import fresh_path
 
@@ -292,6 +292,28 @@ def test_judged_rows_are_dropped_however_files_are_dealt(spark, many_files, stag
     assert sorted(r.doc_id % 10 for r in kept.collect()) == [*range(10)]
 
 
+def test_rows_in_files_are_numbered_without_a_copy(spark, many_files, monkeypatch):
+    monkeypatch.setattr(rows, "numbered", None)
+    found = rows.numbered_in_files(many_files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    first = {r.doc_id: r[rows.ROW] for r in found.collect()}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    assert first == {r.doc_id: r[rows.ROW] for r in found.collect()} and len({*first.values()}) == 30
+
+
+def test_rows_from_no_file_are_numbered_too(spark):
+    found = rows.numbered_in_files(spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")).collect()
+    assert len({r[rows.ROW] for r in found}) == 2
+
+
+def test_only_texts_of_pairs_are_compared_in_python(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    texts = spark.createDataFrame([(1, "a b c d"), (2, "A b c d"), (3, "e f g h"), (4, "a b c d")], f"{rows.ROW} long, text string")
+    links = jaccard_join._linked(pairs, texts, 3, 90)
+    assert links._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
 def test_similar_groups_hold_however_files_are_dealt(spark, many_files, monkeypatch):
     sizes, save = itertools.chain(["8k"], itertools.repeat("128m")), jaccard_join.saved
 
