@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import exact_dedup, jaccard_join, language_id, packing, personal_data
 from paddock.llm.jobs import tokenizer_file
-from paddock.llm.rows import ROW, numbered, without_rows
+from paddock.llm.rows import ROW, numbered_in_files, without_rows
 from paddock.session import fresh_path
 from paddock.sources.delivered import load
 
@@ -24,13 +24,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of all documents whose texts differ at most in the case of A-Z."""
-    rows = numbered(docs)
+    rows = numbered_in_files(docs)
     return without_rows(rows, exact_dedup.find_copies(rows, row_col=ROW).where(~F.col("kept")))
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    rows = numbered(docs)
+    rows = numbered_in_files(docs)
     groups = jaccard_join.similar_groups(rows, words=5, percent=80, row_col=ROW)
     return without_rows(rows, groups.where(F.col(ROW) != F.col("component")))
 
